@@ -56,11 +56,15 @@ def read_messages(spark: SparkSession, root: str, feed: Feed) -> DataFrame:
 
 def read_messages_stream(spark: SparkSession, root: str, feed: Feed,
                          max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stored messages as a file stream, the offline stand-in for a topic subscription."""
-    reader = spark.readStream.schema(schemas.ENVELOPE)
+    """Stored messages as a file stream, the offline stand-in for a topic subscription.
+
+    The stream watches ``root`` for files named after the feed's message table.
+    """
+    reader = spark.readStream.schema(schemas.ENVELOPE).option(
+        "pathGlobFilter", f"{feed.messages}.parquet")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(table_path(root, feed.messages))
+    return reader.parquet(root.rstrip("/"))
 
 
 def subscribe(spark: SparkSession, bootstrap_servers: str, feed: Feed,
@@ -121,6 +125,16 @@ def bronze_columns(feed: Feed) -> list[str]:
     return ["key", *[f.name for f in feed.payload.fields], *schemas.LINEAGE]
 
 
+def bronze_schema(feed: Feed) -> T.StructType:
+    """Schema of a feed's bronze table: key, payload fields, lineage."""
+    lineage = [
+        T.StructField("topic", T.StringType()), T.StructField("partition", T.IntegerType()),
+        T.StructField("offset", T.LongType()), T.StructField("kafka_timestamp", T.TimestampType()),
+        T.StructField("processing_ts", T.TimestampType()),
+    ]
+    return T.StructType([T.StructField("key", T.StringType()), *feed.payload.fields, *lineage])
+
+
 def accept(decoded: DataFrame, feed: Feed) -> Column:
     return F.col("decoded") & rules.passes(feed.gate())
 
@@ -190,12 +204,17 @@ def _json_field(name: str, col: Column, kind: str) -> Column:
     return col.alias(name)
 
 
-def encode(rows: DataFrame, key: str, fields: list[tuple[str, str]]) -> DataFrame:
-    """Rows → keyed JSON messages; NULL fields are written as JSON null, never omitted."""
+def encode(rows: DataFrame, key: str, fields: list[tuple[str, str]],
+           keep: list[str] | tuple = ()) -> DataFrame:
+    """Rows → keyed JSON messages; NULL fields are written as JSON null, never omitted.
+
+    ``keep`` carries extra columns along (for example the arrival order).
+    """
     body = F.struct(*[_json_field(name, F.col(name), kind) for name, kind in fields])
     return rows.select(
         F.col(key).alias("key"),
         F.to_json(body, {"ignoreNullFields": "false"}).alias("value"),
+        *keep,
     )
 
 
@@ -248,3 +267,58 @@ def publish(messages: DataFrame, topic: str, partitions: int, path: str | None =
     )
     envelope.write.mode("append").parquet(path)
     return envelope
+
+
+# CSV seed files: a header row, comma separators, quoting where needed, NULL as an
+# empty unquoted field, times as ISO-8601 UTC text with microseconds.
+CSV_OPTIONS = {
+    "header": "true",
+    "sep": ",",
+    "nullValue": "",
+    "emptyValue": '""',
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+    "encoding": "UTF-8",
+}
+
+
+def write_csv_seed(rows: DataFrame, path: str) -> None:
+    rows.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
+
+
+def read_csv_seed(spark: SparkSession, path: str, schema: T.StructType = schemas.BOOKING) -> DataFrame:
+    """Load a headed CSV seed file with a declared schema (no inference)."""
+    opts = dict(CSV_OPTIONS, emptyValue="", mode="PERMISSIVE")
+    return spark.read.schema(schema).options(**opts).csv(path)
+
+
+def handle(messages: DataFrame, handler, feed: Feed) -> DataFrame:
+    """Run ``handler(message_dict)`` on every decoded message of a feed.
+
+    The handler runs in Arrow batches on the executors. A message whose handler
+    raises is reported with the error text and the rest carry on. Returns one row
+    per message: its coordinates, the handler's result as text, and the error.
+    """
+    decoded = decode(messages, feed).filter("decoded").select(
+        "topic", "partition", "offset", *[f.name for f in feed.payload.fields])
+    fields = [f.name for f in feed.payload.fields]
+
+    def run(batches):
+        import pandas as pd
+
+        for pdf in batches:
+            results, errors = [], []
+            for rec in pdf[fields].to_dict("records"):
+                try:
+                    out = handler(rec)
+                    results.append(None if out is None else str(out))
+                    errors.append(None)
+                except Exception as exc:  # a failing message is logged and skipped
+                    results.append(None)
+                    errors.append(f"{type(exc).__name__}: {exc}")
+            yield pd.DataFrame({"topic": pdf["topic"], "partition": pdf["partition"],
+                                "offset": pdf["offset"], "result": results, "error": errors})
+
+    schema = "topic string, partition int, offset bigint, result string, error string"
+    return decoded.mapInPandas(run, schema)
