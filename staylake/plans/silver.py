@@ -122,7 +122,7 @@ def retain(bookings: DataFrame, cutoff) -> DataFrame:
 
 def _bronze_all(spark: SparkSession, root: str, upto=None):
     where = None if upto is None else F.col("timestamp") <= F.lit(upto).cast("timestamp")
-    return tuple(feeds.bronze(spark, root, f, where) for f in feeds.FEEDS)
+    return tuple(feeds.bronze(spark, root, f, where, distinct=False) for f in feeds.FEEDS)
 
 
 def silver_reconciled(spark: SparkSession, root: str) -> DataFrame:
@@ -134,21 +134,21 @@ def silver_reconciled(spark: SparkSession, root: str) -> DataFrame:
 def silver_snapshot(spark: SparkSession, root: str) -> DataFrame:
     """Booking snapshot from booking versions and the hotel master table."""
     config.prepare(spark)
-    return snapshot(feeds.bronze(spark, root, feeds.BOOKINGS),
+    return snapshot(feeds.bronze(spark, root, feeds.BOOKINGS, distinct=False),
                     feeds.read_table(spark, root, "hotel_master"))
 
 
 def hotel_dimension(spark: SparkSession, root: str) -> DataFrame:
     """Current hotel dimension: the accepted version of each hotel that arrived last."""
     config.prepare(spark)
-    return hotel_current(feeds.bronze(spark, root, feeds.HOTELS))
+    return hotel_current(feeds.bronze(spark, root, feeds.HOTELS, distinct=False))
 
 
 def business_rule_rejects(spark: SparkSession, root: str) -> DataFrame:
     """Bookings removed by the silver rules, with the rules they break."""
     config.prepare(spark)
-    return rule_rejects(feeds.bronze(spark, root, feeds.BOOKINGS),
-                        feeds.bronze(spark, root, feeds.EVENTS))
+    return rule_rejects(feeds.bronze(spark, root, feeds.BOOKINGS, distinct=False),
+                        feeds.bronze(spark, root, feeds.EVENTS, distinct=False))
 
 
 def state_as_of(spark: SparkSession, root: str, as_of: str = "2025-06-30 23:59:59.999999") -> DataFrame:

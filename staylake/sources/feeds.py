@@ -49,9 +49,24 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(root, name))
 
 
+def spread(df: DataFrame, keys: list[str]) -> DataFrame:
+    """Hash-partition a scan on ``keys`` when it has far fewer splits than the cluster has cores.
+
+    Large inputs already arrive in many splits and are left alone. A small input
+    stored as one row group would otherwise be decoded by a single task; the hash
+    on (partition, offset) also groups copies of a message, so the bronze dedup
+    reuses this partitioning instead of shuffling again.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() * 2 <= cores:
+        return df.repartition(cores, *keys)
+    return df
+
+
 def read_messages(spark: SparkSession, root: str, feed: Feed) -> DataFrame:
     """Batch scan of a feed's delivered messages (the broker envelope)."""
-    return spark.read.schema(schemas.ENVELOPE).parquet(table_path(root, feed.messages))
+    scan = spark.read.schema(schemas.ENVELOPE).parquet(table_path(root, feed.messages))
+    return spread(scan, ["partition", "offset"])
 
 
 def read_messages_stream(spark: SparkSession, root: str, feed: Feed,
@@ -136,7 +151,13 @@ def bronze_schema(feed: Feed) -> T.StructType:
 
 
 def accept(decoded: DataFrame, feed: Feed) -> Column:
-    return F.col("decoded") & rules.passes(feed.gate())
+    """True for messages bronze keeps.
+
+    Every gate requires a non-null payload id, and ``from_json`` yields a non-null
+    field only for a message that parsed as a JSON object, so the gate alone
+    decides; the separate ``decoded`` test is only needed to name the reason.
+    """
+    return rules.passes(feed.gate())
 
 
 def gate(decoded: DataFrame, feed: Feed) -> DataFrame:
@@ -144,17 +165,21 @@ def gate(decoded: DataFrame, feed: Feed) -> DataFrame:
     return decoded.filter(accept(decoded, feed)).select(*bronze_columns(feed))
 
 
-def bronze(spark: SparkSession, root: str, feed: Feed, where: Column | None = None) -> DataFrame:
+def bronze(spark: SparkSession, root: str, feed: Feed, where: Column | None = None,
+           distinct: bool = True) -> DataFrame:
     """Batch equivalent of the feed's ingest stream: accepted rows, one per (partition, offset).
 
     ``where`` filters the envelope (for example on broker time) and reaches the
-    Parquet scan. Copies of a message share partition and offset, so the dedup
-    keeps any one; the gate runs first so that only accepted rows are shuffled.
+    Parquet scan. Copies of a message are identical, so the dedup keeps any one;
+    the gate runs first so that only accepted rows are shuffled. Consumers that
+    keep only the newest version per key pass ``distinct=False``: copies tie and
+    collapse there anyway, which saves a full shuffle of the feed.
     """
     messages = read_messages(spark, root, feed)
     if where is not None:
         messages = messages.filter(where)
-    return gate(decode(messages, feed), feed).dropDuplicates(["partition", "offset"])
+    accepted = gate(decode(messages, feed), feed)
+    return accepted.dropDuplicates(["partition", "offset"]) if distinct else accepted
 
 
 def quarantine_rows(decoded: DataFrame, feed: Feed) -> DataFrame:
