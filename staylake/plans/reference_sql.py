@@ -1,5 +1,8 @@
 """Reference SQL (DuckDB dialect) stating what the main booking queries return.
 
+NaN is tested through its text form, since DuckDB's ``isnan`` misses some NaN bit
+patterns read from Parquet.
+
 Each constant is one self-contained query over the stored tables registered as
 views under their names. The tests run it next to the Spark job and compare the
 results; the SQL favours obviousness over speed. Job-clock columns come out as
@@ -286,3 +289,183 @@ SELECT layer, job, le, count(*) FILTER (WHERE d <= le) AS bucket_count,
        (SELECT count(*) FROM runs r2 WHERE r2.layer = r.layer AND r2.job = r.job) AS runs,
        (SELECT sum(d) FROM runs r2 WHERE r2.layer = r.layer AND r2.job = r.job) AS sum_seconds
 FROM runs r, bounds GROUP BY layer, job, le"""
+
+_CLASSIFIED = f"""
+classified AS (
+    SELECT topic, kafka_timestamp, coalesce({BOOKING_GATE}, false) AS accepted FROM dm_b
+    UNION ALL SELECT topic, kafka_timestamp, coalesce({EVENT_GATE}, false) FROM dm_e
+    UNION ALL SELECT topic, kafka_timestamp, coalesce({HOTEL_GATE}, false) FROM dm_h)"""
+
+_EPOCH = "TIMESTAMP '1970-01-01 00:00:00'"
+
+
+def _naive(col: str) -> str:
+    return f"(({col}) AT TIME ZONE 'UTC')"
+
+
+REJECTION_RATE_SQL = f"""WITH {_BRONZE}, {_CLASSIFIED}
+SELECT topic, window_start, accepted, rejected,
+       CASE WHEN accepted = 0 THEN NULL ELSE rejected / accepted END AS rejection_rate,
+       rejected > 0.05 * accepted AS breach
+FROM (SELECT topic, time_bucket(INTERVAL 5 MINUTE, {_naive('kafka_timestamp')}, {_EPOCH}) AS window_start,
+             count(*) FILTER (WHERE accepted) AS accepted, count(*) FILTER (WHERE NOT accepted) AS rejected
+      FROM classified GROUP BY ALL) g"""
+
+LOW_VOLUME_SQL = f"""WITH {_BRONZE}, {_CLASSIFIED},
+hourly AS (SELECT topic, date_trunc('hour', {_naive('kafka_timestamp')}) AS hour_start, count(*) AS n
+           FROM classified WHERE accepted GROUP BY ALL),
+spine AS (SELECT topic, unnest(generate_series(min(hour_start), max(hour_start), INTERVAL 1 HOUR)) AS hour_start
+          FROM hourly GROUP BY topic)
+SELECT s.topic, s.hour_start, coalesce(h.n, 0) AS accepted, coalesce(h.n, 0) < 100 AS low
+FROM spine s LEFT JOIN hourly h ON s.topic = h.topic AND s.hour_start = h.hour_start"""
+
+ROW_COUNT_ANOMALY_SQL = f"""WITH {_BRONZE}, {_CLASSIFIED},
+daily AS (SELECT topic, CAST({_naive('kafka_timestamp')} AS DATE) AS day, count(*) AS rows
+          FROM classified WHERE accepted GROUP BY ALL)
+SELECT d.topic, d.day, d.rows, coalesce(p.rows, 0) AS prev_rows,
+       abs(d.rows - coalesce(p.rows, 0)) / d.rows AS change_ratio,
+       abs(d.rows - coalesce(p.rows, 0)) / d.rows > 0.5 AS anomaly
+FROM daily d LEFT JOIN daily p ON p.topic = d.topic AND p.day = d.day - INTERVAL 1 DAY"""
+
+DUPLICATE_VOLUME_SQL = f"""WITH {_BRONZE},
+counts AS (
+    SELECT 'bookings' AS table_name, (SELECT count(*) FROM bronze_bookings) AS rows,
+           (SELECT count(*) FROM (SELECT DISTINCT booking_id, updated_at FROM bronze_bookings)) AS distinct_keys
+    UNION ALL SELECT 'events', (SELECT count(*) FROM bronze_events),
+           (SELECT count(*) FROM (SELECT DISTINCT booking_id, event_type, event_ts FROM bronze_events))
+    UNION ALL SELECT 'hotels', (SELECT count(*) FROM bronze_hotels),
+           (SELECT count(*) FROM (SELECT DISTINCT hotel_id, updated_at FROM bronze_hotels)))
+SELECT table_name, rows, distinct_keys, rows - distinct_keys AS duplicates,
+       rows - distinct_keys > 100 AS breach FROM counts"""
+
+REJECTIONS_BY_REASON_SQL = f"""WITH quarantine AS ({PARSE_QUARANTINE_SQL}),
+rejects AS ({BUSINESS_RULE_REJECTS_SQL})
+SELECT 'bronze' AS layer, topic AS source, reason, count(*) AS rejected
+FROM (SELECT topic, unnest(reasons) AS reason FROM quarantine) GROUP BY ALL
+UNION ALL
+SELECT 'silver', 'bookings', reason, count(*) FROM (SELECT unnest(reasons) AS reason FROM rejects)
+GROUP BY ALL"""
+
+CHECK_NOT_NULL_SQL = f"""WITH {_SILVER}
+SELECT column_name, null_rows, (SELECT count(*) FROM silver_snapshot) AS total_rows, null_rows = 0 AS passed
+FROM (UNPIVOT (SELECT count(*) FILTER (WHERE booking_id IS NULL) AS booking_id,
+                      count(*) FILTER (WHERE user_id IS NULL) AS user_id,
+                      count(*) FILTER (WHERE hotel_id IS NULL) AS hotel_id,
+                      count(*) FILTER (WHERE status IS NULL) AS status,
+                      count(*) FILTER (WHERE price IS NULL) AS price,
+                      count(*) FILTER (WHERE created_at IS NULL) AS created_at,
+                      count(*) FILTER (WHERE updated_at IS NULL) AS updated_at,
+                      count(*) FILTER (WHERE city IS NULL) AS city,
+                      count(*) FILTER (WHERE last_updated_ts IS NULL) AS last_updated_ts
+               FROM silver_snapshot)
+       ON COLUMNS(*) INTO NAME column_name VALUE null_rows)"""
+
+CHECK_UNIQUE_SQL = f"""WITH {_SILVER}
+SELECT 'hotel_master.hotel_id' AS target, hotel_id AS value, count(*) AS occurrences
+FROM hotel_master WHERE hotel_id IS NOT NULL GROUP BY hotel_id HAVING count(*) > 1
+UNION ALL
+SELECT 'silver_snapshot.booking_id', booking_id, count(*)
+FROM silver_snapshot WHERE booking_id IS NOT NULL GROUP BY booking_id HAVING count(*) > 1"""
+
+CHECK_REVENUE_SQL = f"""WITH {_SILVER}, kpis AS ({_kpi_v2('silver_snapshot')})
+SELECT booking_date, city, total_revenue FROM kpis WHERE total_revenue < 0"""
+
+CHECK_DATE_GAPS_SQL = f"""WITH {_SILVER}, kpis AS ({_kpi_v2('silver_snapshot')})
+SELECT CAST(d AS DATE) AS expected_date
+FROM generate_series(DATE '2025-01-01', LEAST(DATE '2025-12-31', DATE '2026-01-10'), INTERVAL 1 DAY) t(d)
+WHERE CAST(d AS DATE) NOT IN (SELECT booking_date FROM kpis WHERE booking_date IS NOT NULL)"""
+
+CHECK_FRESHNESS_SQL = f"""WITH {_BRONZE},
+newest AS (
+    SELECT 'bookings' AS table_name, (SELECT max(kafka_timestamp) FROM bronze_bookings) AS newest
+    UNION ALL SELECT 'events', (SELECT max(kafka_timestamp) FROM bronze_events)
+    UNION ALL SELECT 'hotels', (SELECT max(kafka_timestamp) FROM bronze_hotels))
+SELECT table_name, newest,
+       (epoch_us(TIMESTAMPTZ '2026-01-10 12:00:00+00') - epoch_us(newest)) / 1e6 AS age_seconds,
+       CASE WHEN newest IS NULL
+              OR (epoch_us(TIMESTAMPTZ '2026-01-10 12:00:00+00') - epoch_us(newest)) / 1e6 > 86400 THEN 'error'
+            WHEN (epoch_us(TIMESTAMPTZ '2026-01-10 12:00:00+00') - epoch_us(newest)) / 1e6 > 3600 THEN 'warn'
+            ELSE 'pass' END AS status
+FROM newest"""
+
+TOPIC_BATCH_SCAN_SQL = """
+SELECT topic, "partition", "offset", decode(key) AS key, decode(value) AS value, "timestamp"
+FROM (SELECT *, row_number() OVER (PARTITION BY "partition", "offset" ORDER BY "timestamp") AS copy_no
+      FROM booking_messages)
+WHERE copy_no = 1 AND value IS NOT NULL AND coalesce(json_valid(decode(value)), false)"""
+
+STATE_AS_OF_SQL = SILVER_RECONCILED_SQL.replace(
+    " FROM booking_messages)", " FROM booking_messages WHERE \"timestamp\" <= TIMESTAMPTZ '2025-06-30 23:59:59.999999+00')"
+).replace(
+    " FROM booking_event_messages)",
+    " FROM booking_event_messages WHERE \"timestamp\" <= TIMESTAMPTZ '2025-06-30 23:59:59.999999+00')"
+).replace(
+    " FROM hotel_messages)", " FROM hotel_messages WHERE \"timestamp\" <= TIMESTAMPTZ '2025-06-30 23:59:59.999999+00')")
+
+RETENTION_SQL = f"""WITH {_SILVER}
+SELECT * FROM bronze_bookings WHERE kafka_timestamp >= TIMESTAMPTZ '2025-01-01 00:00:00+00'
+UNION ALL
+SELECT key, booking_id, user_id, hotel_id, status, price, created_at, updated_at,
+       topic, "partition", "offset", kafka_timestamp, processing_ts
+FROM (SELECT *, row_number() OVER (PARTITION BY booking_id
+              ORDER BY updated_at DESC NULLS LAST, {_ARRIVAL_DESC}) AS rn
+      FROM bronze_bookings WHERE kafka_timestamp < TIMESTAMPTZ '2025-01-01 00:00:00+00')
+WHERE rn = 1"""
+
+def _episodes(metric: str, keys: list[str], limit: float, hold_s: float) -> str:
+    key_cols = ", ".join(keys)
+    return f"""
+src AS (SELECT {', '.join(f'labels.{k} AS "{k}"' if k != 'instance' else 'labels.instance AS instance' for k in keys)},
+               ts, value FROM metric_samples WHERE metric = '{metric}'),
+dedup AS (SELECT {key_cols}, ts, max(value) AS value FROM src GROUP BY ALL),
+flagged AS (SELECT *, (NOT lower(CAST(value AS VARCHAR)) LIKE '%nan%' AND value > {limit}) AS hit FROM dedup),
+runs AS (SELECT *, sum(CASE WHEN hit THEN 0 ELSE 1 END)
+                    OVER (PARTITION BY {key_cols} ORDER BY ts ROWS UNBOUNDED PRECEDING) AS grp
+         FROM flagged),
+episodes AS (SELECT {key_cols}, grp, min(ts) AS breach_start, max(ts) AS breach_end, max(value) AS peak
+             FROM runs WHERE hit GROUP BY ALL),
+fired AS (SELECT e.*, (SELECT min(r.ts) FROM runs r
+                       WHERE {' AND '.join(f'r.{k} IS NOT DISTINCT FROM e.{k}' for k in keys)}
+                         AND r.grp = e.grp AND r.hit
+                         AND epoch_us(r.ts) - epoch_us(e.breach_start) >= {int(hold_s * 1_000_000)}) AS fired_at
+          FROM episodes e)"""
+
+
+SUSTAINED_BREACH_SQL = f"""WITH {_episodes('pipeline_lag_seconds', ['instance', 'layer'], 3600, 300)}
+SELECT instance, layer, breach_start, breach_end, fired_at, peak FROM fired WHERE fired_at IS NOT NULL"""
+
+OFFSET_LAG_SQL = f"""WITH {_episodes('kafka_consumer_lag_records', ['instance', 'topic', 'partition'], 100000, 600)}
+SELECT d.instance, d.topic, d."partition",
+       max(value) FILTER (WHERE NOT lower(CAST(value AS VARCHAR)) LIKE '%nan%') AS max_backlog,
+       (SELECT count(*) FROM fired f WHERE f.fired_at IS NOT NULL AND f.instance IS NOT DISTINCT FROM d.instance
+          AND f.topic IS NOT DISTINCT FROM d.topic AND f."partition" IS NOT DISTINCT FROM d."partition")
+           AS fired_episodes,
+       arg_max(value, ts) AS last_value
+FROM dedup d GROUP BY d.instance, d.topic, d."partition\""""
+
+COUNTER_INCREASE_SQL = f"""WITH
+dedup AS (SELECT metric, labels, ts, max(value) AS value FROM metric_samples
+          WHERE metric IN ('pipeline_records_processed_total', 'pipeline_records_rejected_total')
+            AND NOT lower(CAST(value AS VARCHAR)) LIKE '%nan%' GROUP BY ALL),
+deltas AS (SELECT *, lag(value) OVER (PARTITION BY metric, labels ORDER BY ts) AS prev FROM dedup)
+SELECT metric, labels.instance AS instance, labels.layer AS layer, labels."table" AS table_name,
+       labels.reason AS reason,
+       time_bucket(INTERVAL 5 MINUTE, {_naive('ts')}, {_EPOCH}) AS window_start,
+       sum(CASE WHEN value >= prev THEN value - prev ELSE value END) AS increase,
+       sum(CASE WHEN value >= prev THEN value - prev ELSE value END) / 300 AS per_second
+FROM deltas WHERE prev IS NOT NULL GROUP BY ALL"""
+
+LAG_AND_STALENESS_SQL = """WITH
+clock AS (SELECT TIMESTAMPTZ '2026-01-01 00:00:00+00' AS t),
+usable AS (SELECT * FROM metric_samples, clock WHERE ts <= clock.t AND NOT lower(CAST(value AS VARCHAR)) LIKE '%nan%'),
+lag_rows AS (SELECT labels.instance AS instance, 'pipeline_lag' AS signal, labels.layer AS subject,
+                    arg_max(value, (ts, value)) AS value, 3600.0 AS threshold
+             FROM usable WHERE metric = 'pipeline_lag_seconds' GROUP BY ALL),
+stale_rows AS (SELECT labels.instance, 'staleness', labels."table",
+                      epoch_us((SELECT t FROM clock)) / 1e6 - arg_max(value, (ts, value)), 7200.0
+               FROM usable WHERE metric = 'data_last_updated_timestamp_seconds' GROUP BY ALL),
+ok_rows AS (SELECT cluster, 'since_success', job,
+                   (epoch_us((SELECT t FROM clock)) - epoch_us(max(ended_at))) / 1e6, 3600.0
+            FROM job_runs WHERE status = 'success' AND ended_at <= (SELECT t FROM clock) GROUP BY ALL)
+SELECT *, value > threshold AS breach FROM (
+    SELECT * FROM lag_rows UNION ALL SELECT * FROM stale_rows UNION ALL SELECT * FROM ok_rows)"""

@@ -37,3 +37,29 @@ CASES = [
 def test_matches_reference_sql(spark, data_dir, scale, name, job, sql, skip):
     root = f"{data_dir}/{scale}"
     assert_same(job(spark, root), duck(root), sql, skip)
+
+MORE = [
+    ("rejection_rate", monitors.rejection_rate, ref.REJECTION_RATE_SQL, []),
+    ("low_volume", monitors.low_volume, ref.LOW_VOLUME_SQL, []),
+    ("row_count_anomaly", monitors.row_count_anomaly, ref.ROW_COUNT_ANOMALY_SQL, []),
+    ("duplicate_volume", monitors.duplicate_volume, ref.DUPLICATE_VOLUME_SQL, []),
+    ("rejections_by_reason", monitors.rejections_by_reason, ref.REJECTIONS_BY_REASON_SQL, []),
+    ("check_not_null", quality.check_not_null, ref.CHECK_NOT_NULL_SQL, []),
+    ("check_unique", quality.check_unique, ref.CHECK_UNIQUE_SQL, []),
+    ("check_revenue", quality.check_revenue, ref.CHECK_REVENUE_SQL, []),
+    ("check_date_gaps", quality.check_date_gaps, ref.CHECK_DATE_GAPS_SQL, []),
+    ("check_freshness", quality.check_freshness, ref.CHECK_FRESHNESS_SQL, []),
+    ("topic_batch_scan", bronze.topic_batch_scan, ref.TOPIC_BATCH_SCAN_SQL, []),
+    ("state_as_of", silver.state_as_of, ref.STATE_AS_OF_SQL, ["processing_ts"]),
+    ("sustained_breach", monitors.sustained_breach, ref.SUSTAINED_BREACH_SQL, []),
+    ("offset_lag", monitors.offset_lag, ref.OFFSET_LAG_SQL, []),
+    ("counter_increase", monitors.counter_increase, ref.COUNTER_INCREASE_SQL, []),
+    ("lag_and_staleness", monitors.lag_and_staleness, ref.LAG_AND_STALENESS_SQL, []),
+]
+
+
+@pytest.mark.parametrize("name,job,sql,skip", MORE, ids=[c[0] for c in MORE])
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_more_match_reference_sql(spark, data_dir, scale, name, job, sql, skip):
+    root = f"{data_dir}/{scale}"
+    assert_same(job(spark, root), duck(root), sql, skip)
