@@ -149,14 +149,14 @@ def lag_and_staleness(spark: SparkSession, root: str, as_of: str = "2026-01-01 0
         "subject",
         F.when(F.col("metric") == "pipeline_lag_seconds", F.col("value"))
         .otherwise(clock_s - F.col("value")).alias("value"),
-        F.when(F.col("metric") == "pipeline_lag_seconds", F.lit(lag_limit))
-        .otherwise(F.lit(stale_limit)).alias("threshold"),
+        F.when(F.col("metric") == "pipeline_lag_seconds", F.lit(float(lag_limit)))
+        .otherwise(F.lit(float(stale_limit))).alias("threshold"),
     )
     runs = _runs(spark, root).filter((F.col("status") == "success") & (F.col("ended_at") <= clock))
     success = runs.groupBy(F.col("cluster").alias("instance"), F.col("job").alias("subject")).agg(
         F.max("ended_at").alias("last_ok")).select(
         "instance", F.lit("since_success").alias("signal"), "subject",
-        seconds_between(clock, F.col("last_ok")).alias("value"), F.lit(success_limit).alias("threshold"))
+        seconds_between(clock, F.col("last_ok")).alias("value"), F.lit(float(success_limit)).alias("threshold"))
     both = metric_rows.unionByName(success)
     return both.withColumn("breach", F.col("value") > F.col("threshold"))
 
