@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from staylake import config
 from staylake.operators import checks
-from staylake.plans import gold, maintenance, quality, silver
-from staylake.sources import feeds, tables
+from staylake.plans import maintenance, quality, silver
+from staylake.sources import feeds
 from staylake.streaming import ingest
 
 
-def run(spark: SparkSession, root: str, base: str) -> DataFrame:
+def run(spark: SparkSession, root: str, base: str, grain: str = "day") -> DataFrame:
     """Run every layer into tables under ``base``; return the gold table as written.
 
     Bronze comes from the three ingest streams (checkpointed, so a second run on the
@@ -22,10 +22,9 @@ def run(spark: SparkSession, root: str, base: str) -> DataFrame:
     where = ingest.run_feeds(spark, root, base)
     bookings, events, hotels = (ingest.read_bronze(spark, where[f.name], f) for f in feeds.FEEDS)
     silver_path, gold_path = f"{base}/silver/bookings", f"{base}/gold/daily_kpis"
-    maintenance.write_silver(silver.reconcile(bookings, events, hotels), silver_path)
+    maintenance.write_silver(silver.reconcile(bookings, events, hotels), silver_path, grain)
     current = maintenance.read_layer(spark, silver_path, maintenance.SILVER_PARTITION)
-    kpis = gold.daily_kpis_v2(current, one_row_per_booking=True)
-    tables.overwrite(kpis, gold_path, [maintenance.GOLD_PARTITION])
+    maintenance.build_gold(current, gold_path, grain, one_row_per_booking=True)
     written = maintenance.read_gold(spark, gold_path)
     master = feeds.read_table(spark, root, "hotel_master")
     suites = [
@@ -41,6 +40,10 @@ def run(spark: SparkSession, root: str, base: str) -> DataFrame:
     return written
 
 
-def medallion_run(spark: SparkSession, root: str) -> DataFrame:
-    """One run of the whole flow into a fresh folder under the shared folder."""
-    return run(spark, root, config.new_run_dir(spark, "medallion"))
+def medallion_run(spark: SparkSession, root: str, grain: str = "month") -> DataFrame:
+    """One run of the whole flow into a fresh folder under the shared folder.
+
+    Month partitions suit the stored sample feeds; production runs call :func:`run`
+    with day partitions.
+    """
+    return run(spark, root, config.new_run_dir(spark, "medallion"), grain)

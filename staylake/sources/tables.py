@@ -8,8 +8,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 
+def balanced(df: DataFrame, partition_by: list[str] | None) -> DataFrame:
+    """Cluster rows by the table's partition columns before a partitioned write.
+
+    The ``rebalance`` hint lets adaptive execution size the output: a partition
+    value with many rows is split across tasks, small ones are merged, so each
+    table partition gets a few well-sized files instead of one file per task.
+    """
+    return df.hint("rebalance", *partition_by) if partition_by else df
+
+
 def append(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
-    writer = df.write.mode("append")
+    writer = balanced(df, partition_by).write.mode("append")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
@@ -17,11 +27,23 @@ def append(df: DataFrame, path: str, partition_by: list[str] | None = None) -> N
 
 def overwrite(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
     """Replace the whole table at ``path`` (static overwrite of every partition)."""
-    writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
+    writer = balanced(df, partition_by).write.mode("overwrite").option("partitionOverwriteMode", "static")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
 
 
+def overwrite_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:
+    """Replace only the partitions that ``df`` has rows for (dynamic overwrite)."""
+    (balanced(df, partition_by).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(*partition_by).parquet(path))
+
+
+def stage(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` once to ``path`` and read it back, cutting its lineage."""
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def read(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
