@@ -73,10 +73,11 @@ def read_messages_stream(spark: SparkSession, root: str, feed: Feed,
                          max_files_per_trigger: int | None = None) -> DataFrame:
     """Stored messages as a file stream, the offline stand-in for a topic subscription.
 
-    The stream watches ``root`` for files named after the feed's message table.
+    The stream watches ``root`` for files named after the feed's message table
+    (``booking_messages.parquet``, ``booking_messages-0001.parquet``, ...).
     """
     reader = spark.readStream.schema(schemas.ENVELOPE).option(
-        "pathGlobFilter", f"{feed.messages}.parquet")
+        "pathGlobFilter", f"{feed.messages}*.parquet")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(root.rstrip("/"))
