@@ -58,9 +58,9 @@ def daily_kpis_v2(silver_rows: DataFrame, one_row_per_booking: bool = False) ->
             F.when(F.col("star_rating").isNotNull(), 1).otherwise(0).cast("bigint").alias("n_stars"),
         )
     else:
-        per_booking = rows.groupBy("booking_date", "city", "booking_id").agg(
-            F.first("user_id").alias("user_id"),
-            F.first("status").alias("status"),
+        # user_id and status are the booking's own, so grouping by them adds no
+        # groups; it keeps the buffers fixed-width, which plans a hash aggregate.
+        per_booking = rows.groupBy("booking_date", "city", "booking_id", "user_id", "status").agg(
             F.max("last_updated_ts").alias("last_updated_ts"),
             F.sum("price").alias("sum_price"),
             F.count(F.col("price")).alias("n_rows"),

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from staylake import config
 from staylake.operators import checks
-from staylake.plans import maintenance, quality, silver
+from staylake.plans import maintenance, quality
 from staylake.sources import feeds
 from staylake.streaming import ingest
 
@@ -22,7 +22,8 @@ def run(spark: SparkSession, root: str, base: str, grain: str = "day") -> DataFr
     where = ingest.run_feeds(spark, root, base)
     bookings, events, hotels = (ingest.read_bronze(spark, where[f.name], f) for f in feeds.FEEDS)
     silver_path, gold_path = f"{base}/silver/bookings", f"{base}/gold/daily_kpis"
-    maintenance.write_silver(silver.reconcile(bookings, events, hotels), silver_path, grain)
+    maintenance.publish_reconciled(spark, bookings, events, hotels, silver_path,
+                                   f"{base}/staging/silver", grain)
     current = maintenance.read_layer(spark, silver_path, maintenance.SILVER_PARTITION)
     maintenance.build_gold(current, gold_path, grain, one_row_per_booking=True)
     written = maintenance.read_gold(spark, gold_path)

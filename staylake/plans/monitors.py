@@ -48,7 +48,7 @@ def layer_counts(spark: SparkSession, root: str) -> DataFrame:
                      F.col("accepted").alias("row_count")),
         )))
         out = rows if out is None else out.unionByName(rows)
-    reconciled = silver.silver_reconciled(spark, root)
+    reconciled = silver.silver_reconciled(spark, root).checkpoint()
     silver_n = reconciled.agg(F.lit("silver").alias("layer"), F.lit("bookings").alias("table_name"),
                               F.count(F.lit(1)).alias("row_count"))
     gold_n = gold.daily_kpis_v2(reconciled, one_row_per_booking=True).agg(

@@ -68,10 +68,10 @@ def check_unique(spark: SparkSession, root: str) -> DataFrame:
 def check_unique_key(spark: SparkSession, root: str) -> DataFrame:
     """Repeated composite keys in the daily KPI table and the snapshot."""
     config.prepare(spark)
-    kpis = gold.kpis_v2_snapshot(spark, root)
+    snap = _snapshot(spark, root).checkpoint()
+    kpis = gold.daily_kpis_v2(snap)
     return checks.repeated_keys(kpis, [F.col("booking_date"), F.col("city")], "daily_kpis_v2") \
-        .unionByName(checks.repeated_keys(_snapshot(spark, root), [F.col("booking_id")],
-                                          "silver_snapshot"))
+        .unionByName(checks.repeated_keys(snap, [F.col("booking_id")], "silver_snapshot"))
 
 
 def check_accepted_values(spark: SparkSession, root: str) -> DataFrame:
@@ -272,13 +272,17 @@ def check_layers(spark: SparkSession, root: str) -> DataFrame:
 
 
 def model_suites(spark: SparkSession, root: str, as_of: str = "2026-01-10"):
-    """The declared data tests of the source, silver and both gold models."""
+    """The declared data tests of the source, silver and both gold models.
+
+    Each silver is computed once and checkpointed to the shared folder, since
+    several suites read it.
+    """
     bookings = feeds.bronze(spark, root, feeds.BOOKINGS)
     master = _master(spark, root)
-    snap = _snapshot(spark, root)
-    reconciled = silver.silver_reconciled(spark, root)
+    snap = _snapshot(spark, root).checkpoint()
+    reconciled = silver.silver_reconciled(spark, root).checkpoint()
     v1 = gold.daily_kpis_v1(reconciled)
-    v2 = gold.kpis_v2_snapshot(spark, root)
+    v2 = gold.daily_kpis_v2(snap)
     clock = F.lit(as_of).cast("timestamp")
     nn = checks.not_null
     ex = checks.expression
@@ -330,11 +334,13 @@ def check_model_suites(spark: SparkSession, root: str, as_of: str = "2026-01-10"
     """
     config.prepare(spark)
     report = None
-    for model, target, rules in model_suites(spark, root, as_of):
+    suites = model_suites(spark, root, as_of)
+    for model, target, rules in suites:
         r = checks.evaluate(target, rules).select(F.lit(model).alias("model"), "rule", "severity",
                                                   "failing_rows")
         report = r if report is None else report.unionByName(r)
-    orphans = checks.orphans(_snapshot(spark, root), _master(spark, root), "hotel_id", "bookings")
+    snap = next(target for model, target, _ in suites if model == "silver_booking_state")
+    orphans = checks.orphans(snap, _master(spark, root), "hotel_id", "bookings")
     relationship = orphans.agg(
         F.lit("silver_booking_state").alias("model"), F.lit("relationships:hotel_id").alias("rule"),
         F.lit("error").alias("severity"),

@@ -71,10 +71,8 @@ def resolve(bookings: DataFrame, events: DataFrame) -> DataFrame:
     )
 
 
-def reconcile(bookings: DataFrame, events: DataFrame, hotels: DataFrame) -> DataFrame:
-    """Reconciled silver: resolve → rules → enrich with the current hotel."""
-    resolved = resolve(bookings, events)
-    valid = resolved.filter(rules.passes(rules.silver_rules()))
+def enrich(valid: DataFrame, hotels: DataFrame) -> DataFrame:
+    """Attach city and rating of each booking's current hotel; NULL when there is none."""
     hotel = hotel_current(hotels).select("hotel_id", "city", "star_rating")
     enriched = dimension_join(valid, hotel, "hotel_id", "left")
     return enriched.select(
@@ -83,6 +81,12 @@ def reconcile(bookings: DataFrame, events: DataFrame, hotels: DataFrame) -> Data
     )
 
 
+def reconcile(bookings: DataFrame, events: DataFrame, hotels: DataFrame) -> DataFrame:
+    """Reconciled silver: resolve → rules → enrich with the current hotel."""
+    resolved = resolve(bookings, events)
+    return enrich(resolved.filter(rules.passes(rules.silver_rules())), hotels)
+
+
 def rule_rejects(bookings: DataFrame, events: DataFrame) -> DataFrame:
     """Bookings the silver rules remove, with every rule each one breaks."""
     resolved = resolve(bookings, events)

@@ -42,7 +42,7 @@ def overwrite_partitions(df: DataFrame, path: str, partition_by: list[str]) -> N
 def stage(df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` once to ``path`` and read it back, cutting its lineage."""
     df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def read(spark: SparkSession, path: str) -> DataFrame:
