@@ -346,3 +346,49 @@ def check_model_suites(spark: SparkSession, root: str, as_of: str = "2026-01-10"
         F.lit("error").alias("severity"),
         F.coalesce(F.sum("bookings"), F.lit(0)).cast("bigint").alias("failing_rows"))
     return report.unionByName(relationship).withColumn("success", F.col("failing_rows") == 0)
+
+
+def master_drift(master: DataFrame, current_hotels: DataFrame) -> DataFrame:
+    """Hotels whose master rows disagree with the last-arrived feed version.
+
+    One row per hotel_id present in either source with at least one finding:
+    'missing_in_master', 'missing_in_feed', 'duplicated_in_master' (more than one
+    master row), 'city' (a master city differs from the feed city, exact text) or
+    'star_rating' (a master rating differs). Master values are reduced per hotel
+    first, so the outer join sees one row per hotel on each side.
+    """
+    m = master.groupBy("hotel_id").agg(
+        F.count(F.lit(1)).alias("master_rows"),
+        F.array_sort(F.collect_set("city")).alias("master_cities"),
+        F.array_sort(F.collect_set("star_rating")).alias("master_ratings"),
+        F.count_if(F.col("city").isNull()).alias("_null_cities"),
+        F.count_if(F.col("star_rating").isNull()).alias("_null_ratings"),
+    )
+    f = current_hotels.select("hotel_id", F.col("city").alias("feed_city"),
+                              F.col("star_rating").alias("feed_star_rating"), F.lit(True).alias("_in_feed"))
+    j = m.join(f, "hotel_id", "full_outer")
+    in_master = F.col("master_rows").isNotNull()
+    in_feed = F.coalesce(F.col("_in_feed"), F.lit(False))
+    city_differs = in_master & in_feed & (
+        (F.size(F.array_remove("master_cities", F.col("feed_city"))) > 0) | (F.col("_null_cities") > 0))
+    rating_differs = in_master & in_feed & (
+        (F.size(F.array_remove("master_ratings", F.col("feed_star_rating"))) > 0)
+        | (F.col("_null_ratings") > 0))
+    findings = F.array_compact(F.array(
+        F.when(~in_master, F.lit("missing_in_master")),
+        F.when(~in_feed, F.lit("missing_in_feed")),
+        F.when(F.col("master_rows") > 1, F.lit("duplicated_in_master")),
+        F.when(city_differs, F.lit("city")),
+        F.when(rating_differs, F.lit("star_rating")),
+    ))
+    return j.select(
+        "hotel_id", F.coalesce("master_rows", F.lit(0)).cast("bigint").alias("master_rows"),
+        "master_cities", "master_ratings", "feed_city", "feed_star_rating",
+        F.array_sort(findings).alias("findings"),
+    ).filter(F.size("findings") > 0)
+
+
+def hotel_master_drift(spark: SparkSession, root: str) -> DataFrame:
+    """Where the hotel master table and the hotel feed disagree, per hotel."""
+    config.prepare(spark)
+    return master_drift(_master(spark, root), silver.hotel_dimension(spark, root))

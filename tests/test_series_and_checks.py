@@ -92,3 +92,21 @@ def test_orphans_ignore_null_children(spark):
     parent = spark.createDataFrame([("h1",), (None,)], "hotel_id string")
     got = checks.orphans(child, parent, "hotel_id", "bookings").collect()
     assert [(r.hotel_id, r.bookings) for r in got] == [("h9", 2)]
+
+
+def test_master_drift_findings(spark):
+    from staylake.plans import quality
+
+    master = spark.createDataFrame(
+        [("h1", "Velmora", 4), ("h2", "Quillon", 3), ("h2", "QUILLON", 3), ("h3", None, 5), ("h4", "Ostra", 2)],
+        "hotel_id string, city string, star_rating int")
+    feed = spark.createDataFrame(
+        [("h1", "Velmora", 4), ("h2", "Quillon", 5), ("h3", "Lumeport", 5), ("h5", "Drevnik", 1)],
+        "hotel_id string, city string, star_rating int")
+    got = {r.hotel_id: r.findings for r in quality.master_drift(master, feed).collect()}
+    assert got == {
+        "h2": ["city", "duplicated_in_master", "star_rating"],
+        "h3": ["city"],
+        "h4": ["missing_in_feed"],
+        "h5": ["missing_in_master"],
+    }
