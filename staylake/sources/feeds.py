@@ -13,10 +13,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.window import Window
 
 from staylake import schemas
 from staylake.functions import rules
+from staylake.operators.sequence import number_within
 
 
 @dataclass(frozen=True)
@@ -263,32 +263,30 @@ def encode_hotels(rows: DataFrame) -> DataFrame:
     return encode(rows, "hotel_id", HOTEL_MESSAGE)
 
 
-def publish(messages: DataFrame, topic: str, partitions: int, path: str | None = None,
-            bootstrap_servers: str | None = None, order: list[Column] | None = None) -> DataFrame:
+def publish(messages: DataFrame, topic: str, partitions: int, order: list[Column],
+            path: str | None = None, bootstrap_servers: str | None = None) -> DataFrame:
     """Write keyed messages to a topic.
 
-    With ``bootstrap_servers`` the frame goes to the broker (Kafka connector needed).
-    Offline, the envelope is written as Parquet files under ``path``: messages of one
-    key share a partition (hash of the key), and offsets grow in the given order
-    within each partition. Returns the frame that was written.
+    With ``bootstrap_servers`` the frame goes to the broker (Kafka connector needed),
+    which assigns partitions and offsets. Offline, the envelope is appended as
+    Parquet files under ``path``: messages of one key share a partition (hash of
+    the key) and offsets grow in ``order`` within each partition. Returns the
+    envelope that was written.
     """
-    keyed = messages.select(
-        F.col("key").cast("binary").alias("key"), F.col("value").cast("binary").alias("value")
-    )
     if bootstrap_servers:
+        keyed = messages.select(F.col("key").cast("binary").alias("key"),
+                                F.col("value").cast("binary").alias("value"))
         (keyed.write.format("kafka").option("kafka.bootstrap.servers", bootstrap_servers)
          .option("topic", topic).save())
         return keyed
     part = F.pmod(F.xxhash64("key"), F.lit(partitions)).cast("int")
-    seq = messages.withColumn("_partition", part)
-    ordering = order or [F.monotonically_increasing_id()]
-    w = Window.partitionBy("_partition").orderBy(*ordering)
-    envelope = seq.select(
+    numbered = number_within(messages.withColumn("_partition", part), "_partition", order, "_offset")
+    envelope = numbered.select(
         F.col("key").cast("binary").alias("key"),
         F.col("value").cast("binary").alias("value"),
         F.lit(topic).alias("topic"),
         F.col("_partition").alias("partition"),
-        (F.row_number().over(w) - 1).cast("bigint").alias("offset"),
+        F.col("_offset").alias("offset"),
         F.current_timestamp().alias("timestamp"),
     )
     envelope.write.mode("append").parquet(path)

@@ -110,3 +110,34 @@ def test_master_drift_findings(spark):
         "h4": ["missing_in_feed"],
         "h5": ["missing_in_master"],
     }
+
+
+def test_number_within_is_dense_and_ordered(spark):
+    from staylake.operators.sequence import number_within
+
+    rows = [(g, i) for g in ("a", "b", "c") for i in range(0, 300 if g == "a" else 7)]
+    df = spark.createDataFrame(rows, "g string, t int")
+    got = number_within(df, "g", [F.col("t")], slices=5).collect()
+    by_group = {}
+    for r in got:
+        by_group.setdefault(r.g, []).append((r.t, r.seq))
+    for g, pairs in by_group.items():
+        pairs.sort()
+        assert [s for _, s in pairs] == list(range(len(pairs))), g
+
+
+def test_publish_numbers_every_message_once(spark, data_dir, tmp_path):
+    from staylake.plans import bronze
+    from staylake.sources import feeds
+
+    rows = bronze.ingest_bookings(spark, f"{data_dir}/sf0.01")
+    msgs = feeds.encode(rows, "booking_id", feeds.BOOKING_MESSAGE, keep=["kafka_timestamp", "partition", "offset"])
+    out = feeds.publish(msgs, "bookings_raw", 12, [F.col("kafka_timestamp"), F.col("partition"), F.col("offset")],
+                        path=str(tmp_path / "topic"))
+    back = spark.read.parquet(str(tmp_path / "topic"))
+    assert back.count() == rows.count()
+    per_part = back.groupBy("partition").agg(F.count(F.lit(1)).alias("n"), F.max("offset").alias("m"),
+                                             F.countDistinct("offset").alias("d")).collect()
+    assert all(r.n == r.d == r.m + 1 for r in per_part)
+    assert back.groupBy("key").agg(F.countDistinct("partition").alias("p")).filter("p > 1").count() == 0
+    assert out is not None
