@@ -211,7 +211,7 @@ CITY_HOTEL_COUNTS_SQL = f"""WITH {_SILVER}
 SELECT city, count(DISTINCT hotel_id) AS total_hotels FROM hotel_current GROUP BY city"""
 
 BUSINESS_RULE_REJECTS_SQL = f"""WITH {_SILVER},
-judged AS (
+assessed AS (
     SELECT booking_id, CASE WHEN newer THEN e_type ELSE status END AS status, price, created_at,
            updated_at,
            list_sort(list_filter([
@@ -223,7 +223,7 @@ judged AS (
                          NOT IN ('created', 'confirmed', 'cancelled') THEN 'unknown_status' END
            ], lambda x: x IS NOT NULL)) AS reasons
     FROM resolved)
-SELECT * FROM judged WHERE len(reasons) > 0"""
+SELECT * FROM assessed WHERE len(reasons) > 0"""
 
 
 def _quarantine(dm: str, gate: str, reasons: str) -> str:
@@ -469,3 +469,189 @@ ok_rows AS (SELECT cluster, 'since_success', job,
             FROM job_runs WHERE status = 'success' AND ended_at <= (SELECT t FROM clock) GROUP BY ALL)
 SELECT *, value > threshold AS breach FROM (
     SELECT * FROM lag_rows UNION ALL SELECT * FROM stale_rows UNION ALL SELECT * FROM ok_rows)"""
+
+_KPI_EXPRESSIONS = [
+    "total_bookings >= 0",
+    "confirmed_bookings >= 0",
+    "cancelled_bookings >= 0",
+    "cancellation_rate BETWEEN 0 AND 100",
+    "total_revenue >= 0",
+    "avg_booking_price > 0",
+    "avg_confirmed_price > 0",
+    "confirmed_bookings + cancelled_bookings + pending_bookings = total_bookings",
+    "confirmed_bookings <= total_bookings",
+]
+
+
+def _failing(expr: str) -> str:
+    """Rows where ``expr`` is false; a NULL result passes."""
+    return f"count(*) FILTER (WHERE NOT coalesce({expr}, true))"
+
+
+def _quote(text: str) -> str:
+    return "'" + text.replace("'", "''") + "'"
+
+
+CHECK_UNIQUE_KEY_SQL = f"""WITH {_SILVER}, kpis AS ({_kpi_v2('silver_snapshot')})
+SELECT 'daily_kpis_v2' AS target, CAST(booking_date AS VARCHAR) AS key_1, city AS key_2,
+       count(*) AS duplicate_count
+FROM kpis GROUP BY booking_date, city HAVING count(*) > 1
+UNION ALL
+SELECT 'silver_snapshot', booking_id, NULL, count(*) FROM silver_snapshot
+GROUP BY booking_id HAVING count(*) > 1"""
+
+CHECK_RANGE_SQL = f"""WITH {_SILVER}, kpis AS ({_kpi_v2('silver_reconciled')})
+SELECT 'hotel_master.star_rating' AS rule, {_failing('star_rating BETWEEN 1 AND 5')} AS failing_rows,
+       count(*) AS checked_rows, {_failing('star_rating BETWEEN 1 AND 5')} = 0 AS passed FROM hotel_master
+UNION ALL
+SELECT 'silver_snapshot.price', {_failing('price > 0')}, count(*), {_failing('price > 0')} = 0
+FROM silver_snapshot
+UNION ALL
+SELECT 'daily_kpis_v2_reconciled.cancellation_rate', {_failing('cancellation_rate BETWEEN 0 AND 100')},
+       count(*), {_failing('cancellation_rate BETWEEN 0 AND 100')} = 0 FROM kpis"""
+
+CHECK_EXPRESSION_SQL = f"""WITH {_SILVER}, kpis AS ({_kpi_v2('silver_snapshot')})
+""" + "\nUNION ALL\n".join(
+    f"SELECT {_quote(e)} AS expression, {_failing(e)} AS failing_rows, {_failing(e)} = 0 AS passed FROM kpis"
+    for e in _KPI_EXPRESSIONS)
+
+CHECK_NO_FUTURE_SQL = f"""WITH {_SILVER}, kpis AS ({_kpi_v2('silver_snapshot')})
+SELECT 'silver_snapshot.created_at' AS target,
+       count(*) FILTER (WHERE created_at > TIMESTAMP '2025-12-01 00:00:00') AS failing_rows,
+       'warn' AS severity FROM silver_snapshot
+UNION ALL
+SELECT 'daily_kpis_v2.booking_date', count(*) FILTER (WHERE booking_date > DATE '2025-12-01'), 'warn'
+FROM kpis"""
+
+_SUITE_ROWS = [
+    ("not_null:booking_date", "error", "SELECT count(*) FILTER (WHERE booking_date IS NULL) FROM kpis"),
+    ("not_null:city", "error", "SELECT count(*) FILTER (WHERE city IS NULL) FROM kpis"),
+    ("not_null:total_bookings", "error", "SELECT count(*) FILTER (WHERE total_bookings IS NULL) FROM kpis"),
+    ("unique:booking_date,city", "error",
+     "SELECT coalesce(sum(n), 0) FROM (SELECT count(*) AS n FROM kpis GROUP BY booking_date, city) "
+     "WHERE n > 1"),
+    *[(e, "error", f"SELECT {_failing(e)} FROM kpis") for e in _KPI_EXPRESSIONS],
+    ("booking_date <= as_of", "warn",
+     "SELECT count(*) FILTER (WHERE booking_date > DATE '2026-01-10') FROM kpis"),
+]
+
+CHECK_SUITE_SQL = f"""WITH {_SILVER}, kpis AS ({_kpi_v2('silver_snapshot')}),
+report AS (
+""" + "\nUNION ALL\n".join(
+    f"SELECT {_quote(rule)} AS rule, '{sev}' AS severity, ({query}) AS failing_rows"
+    for rule, sev, query in _SUITE_ROWS) + """)
+SELECT rule, severity, failing_rows, failing_rows = 0 AS success,
+       NOT bool_or(severity = 'error' AND failing_rows > 0) OVER () AS suite_success
+FROM report"""
+
+_SILVER_SUITE_ROWS = [
+    ("not_null:booking_id", "booking_id IS NULL"),
+    ("not_null:user_id", "user_id IS NULL"),
+    ("not_null:hotel_id", "hotel_id IS NULL"),
+    ("in_set:status", "status NOT IN ('created', 'confirmed', 'cancelled')"),
+    ("greater_than:price", "price <= 0"),
+]
+
+CHECK_SILVER_SUITE_SQL = f"""WITH {_SILVER},
+report AS (
+""" + "\nUNION ALL\n".join(
+    f"SELECT '{rule}' AS rule, count(*) FILTER (WHERE {cond}) AS unexpected_count, "
+    f"count(*) AS element_count FROM silver_snapshot" for rule, cond in _SILVER_SUITE_ROWS) + """)
+SELECT rule, unexpected_count, element_count, unexpected_count = 0 AS success,
+       bool_and(unexpected_count = 0) OVER () AS suite_success
+FROM report"""
+
+TOPIC_HEAD_SQL = f"""SELECT * FROM ({TOPIC_BATCH_SCAN_SQL}) s
+ORDER BY "timestamp", "partition", "offset" LIMIT 1000"""
+
+BRONZE_ALL_SQL = f"""WITH {_BRONZE}
+SELECT 'bookings_raw' AS feed, count(*) AS messages, count(*) FILTER (WHERE decoded) AS decoded,
+       count(*) FILTER (WHERE coalesce({BOOKING_GATE}, false)) AS accepted FROM dm_b
+UNION ALL
+SELECT 'booking_events_raw', count(*), count(*) FILTER (WHERE decoded),
+       count(*) FILTER (WHERE coalesce({EVENT_GATE}, false)) FROM dm_e
+UNION ALL
+SELECT 'hotels_raw', count(*), count(*) FILTER (WHERE decoded),
+       count(*) FILTER (WHERE coalesce({HOTEL_GATE}, false)) FROM dm_h"""
+
+CITY_MONTHLY_SERVING_SOURCE_SQL = CITY_MONTHLY_METRICS_SQL
+MEDALLION_RUN_SQL = DAILY_KPIS_V2_RECONCILED_SQL
+STREAM_RECONCILE_SQL = SILVER_RECONCILED_SQL
+
+HOTEL_MASTER_DRIFT_SQL = f"""WITH {_SILVER},
+m AS (SELECT hotel_id, count(*) AS master_rows,
+             coalesce(list_sort(list_distinct(list(city) FILTER (WHERE city IS NOT NULL))),
+                      []::VARCHAR[]) AS master_cities,
+             coalesce(list_sort(list_distinct(list(star_rating) FILTER (WHERE star_rating IS NOT NULL))),
+                      []::INTEGER[]) AS master_ratings,
+             count(*) FILTER (WHERE city IS NULL) AS null_cities,
+             count(*) FILTER (WHERE star_rating IS NULL) AS null_ratings
+      FROM hotel_master GROUP BY hotel_id),
+j AS (SELECT coalesce(m.hotel_id, f.hotel_id) AS hotel_id, coalesce(m.master_rows, 0) AS master_rows,
+             m.master_cities, m.master_ratings, f.city AS feed_city, f.star_rating AS feed_star_rating,
+             m.hotel_id IS NOT NULL AS in_master, f.hotel_id IS NOT NULL AS in_feed,
+             m.null_cities, m.null_ratings
+      FROM m FULL OUTER JOIN hotel_current f ON m.hotel_id = f.hotel_id),
+found AS (
+    SELECT hotel_id, master_rows, master_cities, master_ratings, feed_city, feed_star_rating,
+           list_sort(list_filter([
+               CASE WHEN NOT in_master THEN 'missing_in_master' END,
+               CASE WHEN NOT in_feed THEN 'missing_in_feed' END,
+               CASE WHEN master_rows > 1 THEN 'duplicated_in_master' END,
+               CASE WHEN in_master AND in_feed AND (null_cities > 0
+                    OR len(list_filter(master_cities, lambda c: c IS DISTINCT FROM feed_city)) > 0)
+                    THEN 'city' END,
+               CASE WHEN in_master AND in_feed AND (null_ratings > 0
+                    OR len(list_filter(master_ratings, lambda r: r IS DISTINCT FROM feed_star_rating)) > 0)
+                    THEN 'star_rating' END
+           ], lambda x: x IS NOT NULL)) AS findings
+    FROM j)
+SELECT * FROM found WHERE len(findings) > 0"""
+
+
+def silver_ctes(where: str | None = None) -> str:
+    """The bronze and silver CTEs, optionally over only the messages matching ``where``."""
+    if where is None:
+        return _SILVER
+    out = _SILVER
+    for table in ("booking_messages", "booking_event_messages", "hotel_messages"):
+        out = out.replace(f" FROM {table})", f" FROM {table} WHERE {where})")
+    return out
+
+
+def kpi_v2_sql(source: str) -> str:
+    """Daily KPI v2 select over a silver CTE named ``source``."""
+    return _kpi_v2(source)
+
+_SILVER_SUITE_REPORT = "\nUNION ALL\n".join(
+    f"SELECT 'silver' AS layer, '{rule}' AS rule, 'error' AS severity, "
+    f"(SELECT count(*) FILTER (WHERE {cond}) FROM silver_snapshot) AS failing_rows"
+    for rule, cond in _SILVER_SUITE_ROWS)
+
+_GOLD_SUITE_REPORT = "\nUNION ALL\n".join(
+    f"SELECT 'gold' AS layer, {_quote(rule)} AS rule, '{sev}' AS severity, ({query}) AS failing_rows"
+    for rule, sev, query in _SUITE_ROWS)
+
+CHECK_LAYERS_SQL = f"""WITH {_SILVER}, kpis AS ({_kpi_v2('silver_snapshot')}),
+bronze AS (
+    SELECT 'bronze' AS layer, 'bookings.not_null:booking_id' AS rule, 'error' AS severity,
+           (SELECT count(*) FILTER (WHERE booking_id IS NULL) FROM bronze_bookings) AS failing_rows
+    UNION ALL SELECT 'bronze', 'bookings.not_null:price', 'error',
+           (SELECT count(*) FILTER (WHERE price IS NULL) FROM bronze_bookings)
+    UNION ALL SELECT 'bronze', 'hotel_master.not_null:hotel_id', 'error',
+           (SELECT count(*) FILTER (WHERE hotel_id IS NULL) FROM hotel_master)
+    UNION ALL SELECT 'bronze', 'hotel_master.unique:hotel_id', 'error',
+           (SELECT coalesce(sum(n), 0) FROM (SELECT count(*) AS n FROM hotel_master GROUP BY hotel_id)
+            WHERE n > 1)
+    UNION ALL SELECT 'bronze', 'hotel_master.not_null:city', 'error',
+           (SELECT count(*) FILTER (WHERE city IS NULL) FROM hotel_master)),
+silver AS ({_SILVER_SUITE_REPORT}),
+gold AS ({_GOLD_SUITE_REPORT}),
+bronze_ok AS (SELECT NOT bool_or(severity = 'error' AND failing_rows > 0) AS ok FROM bronze),
+silver_ok AS (SELECT NOT bool_or(severity = 'error' AND failing_rows > 0) AS ok FROM silver)
+SELECT layer, rule, failing_rows, failing_rows = 0 AS success FROM bronze
+UNION ALL
+SELECT layer, rule, failing_rows, failing_rows = 0 FROM silver WHERE (SELECT ok FROM bronze_ok)
+UNION ALL
+SELECT layer, rule, failing_rows, failing_rows = 0 FROM gold
+WHERE (SELECT ok FROM bronze_ok) AND (SELECT ok FROM silver_ok)"""

@@ -2,7 +2,8 @@
 
 import pytest
 
-from staylake.plans import bronze, gold, monitors, quality, reference_sql as ref, silver
+from staylake.plans import bronze, gold, medallion, monitors, quality, reference_sql as ref, silver
+from staylake.streaming import jobs as streams
 from tests.compare import assert_same, duck
 
 CASES = [
@@ -63,3 +64,24 @@ MORE = [
 def test_more_match_reference_sql(spark, data_dir, scale, name, job, sql, skip):
     root = f"{data_dir}/{scale}"
     assert_same(job(spark, root), duck(root), sql, skip)
+
+STATED = [
+    ("check_unique_key", quality.check_unique_key, ref.CHECK_UNIQUE_KEY_SQL, []),
+    ("check_range", quality.check_range, ref.CHECK_RANGE_SQL, []),
+    ("check_expression", quality.check_expression, ref.CHECK_EXPRESSION_SQL, []),
+    ("check_no_future", quality.check_no_future, ref.CHECK_NO_FUTURE_SQL, []),
+    ("check_suite", quality.check_suite, ref.CHECK_SUITE_SQL, []),
+    ("check_silver_suite", quality.check_silver_suite, ref.CHECK_SILVER_SUITE_SQL, []),
+    ("topic_head", bronze.topic_head, ref.TOPIC_HEAD_SQL, []),
+    ("hotel_master_drift", quality.hotel_master_drift, ref.HOTEL_MASTER_DRIFT_SQL, []),
+    ("bronze_all", streams.bronze_all, ref.BRONZE_ALL_SQL, []),
+    ("check_layers", quality.check_layers, ref.CHECK_LAYERS_SQL, []),
+    ("medallion_run", medallion.medallion_run, ref.MEDALLION_RUN_SQL, ["refreshed_at"]),
+]
+
+
+@pytest.mark.parametrize("name,job,sql,skip", STATED, ids=[c[0] for c in STATED])
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_stated_match_reference_sql(spark, data_dir, scale, name, job, sql, skip):
+    root = f"{data_dir}/{scale}"
+    assert_same(job(spark, root), duck(root), sql, skip)
