@@ -85,3 +85,10 @@ STATED = [
 def test_stated_match_reference_sql(spark, data_dir, scale, name, job, sql, skip):
     root = f"{data_dir}/{scale}"
     assert_same(job(spark, root), duck(root), sql, skip)
+
+
+def test_check_layers_runs_every_layer_when_bronze_passes(spark, data_dir):
+    root = f"{data_dir}/sf0.001"
+    got = quality.check_layers(spark, root)
+    assert {r.layer for r in got.collect()} == {"bronze", "silver", "gold"}
+    assert_same(got, duck(root), ref.CHECK_LAYERS_SQL)
