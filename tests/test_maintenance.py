@@ -61,3 +61,23 @@ def test_schema_differences_ignore_order_and_nullability():
     c = T.StructType([T.StructField("X", T.IntegerType()), T.StructField("y", T.LongType())])
     assert ups.schema_differences(a, c) == [
         ("X", None, "int", "added"), ("x", "int", None, "removed"), ("y", "string", "bigint", "type_changed")]
+
+
+def test_incremental_snapshot_rerun_and_empty_target(spark, data_dir, tmp_path):
+    root = f"{data_dir}/sf0.001"
+    master = feeds.read_table(spark, root, "hotel_master")
+    every = feeds.bronze(spark, root, feeds.BOOKINGS)
+    path = str(tmp_path / "silver")
+    # An existing but empty target loads everything.
+    empty = maintenance.with_created_date(silver.snapshot(every, master), "month").limit(0)
+    empty.write.partitionBy("created_date").parquet(path)
+    maintenance.incremental_snapshot(spark, every, master, path, str(tmp_path / "s1"), "month")
+
+    def rows():
+        df = spark.read.parquet(path).drop("last_updated_ts", "created_date")
+        return Counter(tuple(r) for r in df.collect())
+
+    want = Counter(tuple(r) for r in silver.silver_snapshot(spark, root).drop("last_updated_ts").collect())
+    assert rows() == want
+    maintenance.incremental_snapshot(spark, every, master, path, str(tmp_path / "s2"), "month")
+    assert rows() == want
