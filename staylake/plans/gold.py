@@ -199,6 +199,20 @@ def unique_customers_approx(reconciled: DataFrame, rsd: float = 0.01) -> DataFra
     )
 
 
+def presented(df: DataFrame, kind: str) -> DataFrame:
+    """Presentation order of a gold table; apply only when showing or exporting rows.
+
+    ``core``: day, then city. ``daily``: newest day first, then city. ``monthly``:
+    city, then newest month first. Tables are stored unordered.
+    """
+    orders = {
+        "core": [F.col("booking_date").asc(), F.col("city").asc()],
+        "daily": [F.col("booking_date").desc(), F.col("city").asc()],
+        "monthly": [F.col("city").asc(), F.col("metric_date").desc()],
+    }
+    return df.orderBy(*orders[kind])
+
+
 # ---------------------------------------------------------------- jobs over stored feeds
 
 

@@ -6,6 +6,7 @@ Jobs take and return DataFrames; these helpers are the only places that write.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 
 def balanced(df: DataFrame, partition_by: list[str] | None) -> DataFrame:
@@ -47,3 +48,25 @@ def stage(df: DataFrame, path: str) -> DataFrame:
 
 def read(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
+
+
+def create_table(spark: SparkSession, name: str, schema, partition_by: list[str] | None = None,
+                 location: str | None = None, namespace: str | None = None) -> None:
+    """Create a Snappy-compressed Parquet table in the catalog if it is absent.
+
+    The namespace is created first when given. An existing table is left as it is.
+    """
+    if namespace:
+        spark.sql(f"CREATE NAMESPACE IF NOT EXISTS `{namespace}`")
+        name = f"`{namespace}`.`{name}`"
+    else:
+        name = f"`{name}`"
+    struct = schema if isinstance(schema, T.StructType) else spark.createDataFrame([], schema).schema
+    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in struct.fields)
+    ddl = f"CREATE TABLE IF NOT EXISTS {name} ({columns}) USING parquet"
+    if partition_by:
+        ddl += " PARTITIONED BY (" + ", ".join(f"`{c}`" for c in partition_by) + ")"
+    if location:
+        ddl += f" LOCATION '{location}'"
+    ddl += " OPTIONS ('compression' = 'snappy')"
+    spark.sql(ddl)
