@@ -1,5 +1,6 @@
 """Streams over feeds split into several files equal the batch definitions."""
 
+import os
 from collections import Counter
 
 import pyarrow.compute as pc
@@ -55,3 +56,27 @@ def test_ingest_stream_over_several_batches_equals_batch(spark, split_root, data
     got = ingest.read_bronze(spark, where["bookings"], feeds.BOOKINGS)
     want = bronze.ingest_bookings(spark, f"{data_dir}/sf0.001")
     assert bag(got, ["processing_ts"]) == bag(want, ["processing_ts"])
+
+
+def test_ingest_restart_resumes_without_loss_or_duplicates(spark, split_root, data_dir, tmp_path):
+    import shutil
+
+    live = tmp_path / "live"
+    live.mkdir()
+    parts = sorted(p for p in os.listdir(split_root) if p.startswith("booking_messages-"))
+    for name in parts[:2]:
+        shutil.copy(f"{split_root}/{name}", live / name)
+    where = ingest.feed_tables(str(tmp_path / "run"), feeds.BOOKINGS)
+
+    def run():
+        q = ingest.start_ingest(feeds.read_messages_stream(spark, str(live), feeds.BOOKINGS, 1),
+                                feeds.BOOKINGS, where, ingest.FINITE_TRIGGER)
+        ingest.await_all([q])
+
+    run()
+    shutil.copy(f"{split_root}/{parts[2]}", live / parts[2])
+    run()
+    run()
+    got = ingest.read_bronze(spark, where, feeds.BOOKINGS)
+    want = bronze.ingest_bookings(spark, f"{data_dir}/sf0.001")
+    assert bag(got, ["processing_ts"]) == bag(want, ["processing_ts"])
