@@ -25,7 +25,8 @@ def number_within(df: DataFrame, group: str, order: list[Column], out: str = "se
     counts = ranged.groupBy("_slice", group).agg(F.count(F.lit(1)).alias("_n"))
     before = Window.partitionBy(group).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     starts = counts.withColumn("_start", F.coalesce(F.sum("_n").over(before), F.lit(0))).drop("_n")
-    # One row per (task, group): bounded by tasks x groups, so it is broadcast.
+    # One row per (task, group): at most slices x groups rows, a bound fixed by
+    # the arguments (slices tasks; groups are the topic's partitions), so it is broadcast.
     numbered = ranged.join(F.broadcast(starts), ["_slice", group])
     return numbered.withColumn(out, (F.col("_start") + F.col("_local")).cast("bigint")) \
         .drop("_slice", "_local", "_start")
