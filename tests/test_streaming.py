@@ -80,3 +80,15 @@ def test_ingest_restart_resumes_without_loss_or_duplicates(spark, split_root, da
     got = ingest.read_bronze(spark, where, feeds.BOOKINGS)
     want = bronze.ingest_bookings(spark, f"{data_dir}/sf0.001")
     assert bag(got, ["processing_ts"]) == bag(want, ["processing_ts"])
+
+
+def test_medallion_second_run_adds_nothing(spark, data_dir, tmp_path):
+    from staylake.plans import medallion
+
+    root, base = f"{data_dir}/sf0.001", str(tmp_path / "flow")
+    first = bag(medallion.run(spark, root, base, "month"), ["refreshed_at"])
+    layers = {p: spark.read.parquet(f"{base}/{p}").count()
+              for p in ("bronze/bookings", "bronze/events", "bronze/hotels", "silver/bookings")}
+    second = bag(medallion.run(spark, root, base, "month"), ["refreshed_at"])
+    assert first == second
+    assert layers == {p: spark.read.parquet(f"{base}/{p}").count() for p in layers}
