@@ -25,7 +25,7 @@ def classified(spark: SparkSession, root: str, feed: feeds.Feed) -> DataFrame:
     decoded = feeds.decode(feeds.read_messages(spark, root, feed), feed)
     return decoded.select(
         "topic", "partition", "offset", "kafka_timestamp",
-        feeds.accept(decoded, feed).alias("accepted"),
+        feeds.accept(feed).alias("accepted"),
     ).dropDuplicates(["partition", "offset"])
 
 

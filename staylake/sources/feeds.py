@@ -151,7 +151,7 @@ def bronze_schema(feed: Feed) -> T.StructType:
     return T.StructType([T.StructField("key", T.StringType()), *feed.payload.fields, *lineage])
 
 
-def accept(decoded: DataFrame, feed: Feed) -> Column:
+def accept(feed: Feed) -> Column:
     """True for messages bronze keeps.
 
     Every gate requires a non-null payload id, and ``from_json`` yields a non-null
@@ -163,7 +163,7 @@ def accept(decoded: DataFrame, feed: Feed) -> Column:
 
 def gate(decoded: DataFrame, feed: Feed) -> DataFrame:
     """Rows of a decoded frame that pass the feed's gate, with the bronze columns."""
-    return decoded.filter(accept(decoded, feed)).select(*bronze_columns(feed))
+    return decoded.filter(accept(feed)).select(*bronze_columns(feed))
 
 
 def bronze(spark: SparkSession, root: str, feed: Feed, where: Column | None = None,
@@ -188,7 +188,7 @@ def quarantine_rows(decoded: DataFrame, feed: Feed) -> DataFrame:
     reason_list = F.when(~F.col("decoded"), F.array(F.lit("unparseable"))).otherwise(
         rules.reasons(feed.gate())
     )
-    return decoded.filter(~accept(decoded, feed)).select(
+    return decoded.filter(~accept(feed)).select(
         "topic", "partition", "offset", "kafka_timestamp", "raw_value",
         reason_list.alias("reasons"),
     )
