@@ -54,3 +54,8 @@ def seconds_between(later: Column, earlier: Column) -> Column:
 def count_where(cond: Column) -> Column:
     """Rows where ``cond`` is true; NULL counts as not true."""
     return F.count_if(F.coalesce(cond, F.lit(False)))
+
+
+def period(date_col: Column, grain: str = "day") -> Column:
+    """First day of the ``grain`` period (day, month or year) holding ``date_col``."""
+    return F.to_date(F.date_trunc(grain, F.to_timestamp(date_col)))

@@ -19,7 +19,7 @@ def run(spark: SparkSession, root: str, base: str, grain: str = "day") -> DataFr
     checks append their results. Each step reads what the previous one wrote.
     """
     config.prepare(spark)
-    where = ingest.run_feeds(spark, root, base)
+    where = ingest.run_feeds(spark, root, base, grain=grain)
     bookings, events, hotels = (ingest.read_bronze(spark, where[f.name], f) for f in feeds.FEEDS)
     silver_path, gold_path = f"{base}/silver/bookings", f"{base}/gold/daily_kpis"
     maintenance.publish_reconciled(spark, bookings, events, hotels, silver_path,

@@ -51,6 +51,10 @@ HOTEL = T.StructType(
 # Status values the silver rules accept.
 VALID_STATUSES = ("created", "confirmed", "cancelled")
 
+# Partition column of bronze tables written by the ingest streams: the day (or
+# month, year) of each row's broker arrival time.
+INGEST_PARTITION = "ingest_period"
+
 LINEAGE = ["topic", "partition", "offset", "kafka_timestamp", "processing_ts"]
 
 RECONCILED_COLUMNS = [

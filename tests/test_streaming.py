@@ -7,6 +7,8 @@ import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 
+from pyspark.sql import functions as F
+
 from staylake.plans import bronze, silver
 from staylake.sources import feeds
 from staylake.streaming import ingest, jobs
@@ -92,3 +94,19 @@ def test_medallion_second_run_adds_nothing(spark, data_dir, tmp_path):
     second = bag(medallion.run(spark, root, base, "month"), ["refreshed_at"])
     assert first == second
     assert layers == {p: spark.read.parquet(f"{base}/{p}").count() for p in layers}
+
+
+def test_incremental_run_prunes_old_ingest_periods(spark, split_root, tmp_path, capsys):
+    from staylake.plans import maintenance
+
+    where = ingest.run_feeds(spark, split_root, str(tmp_path / "run"), grain="month")
+    bookings = ingest.read_bronze(spark, where["bookings"], feeds.BOOKINGS, with_period=True)
+    master = spark.createDataFrame([("htl-00000001", "Velmora", 3)], "hotel_id string, city string, star_rating int")
+    path = str(tmp_path / "silver")
+    maintenance.incremental_snapshot(spark, bookings, master, path, str(tmp_path / "s1"), "month", "month")
+    mark = maintenance.high_water_mark(spark, path)
+    since = F.lit(mark) - F.expr(maintenance.MARK_OVERLAP)
+    fresh = bookings.filter(F.col("kafka_timestamp") >= since).filter(
+        F.col("ingest_period") >= maintenance.period(since, "month"))
+    fresh.explain()
+    assert "PartitionFilters: [isnotnull(ingest_period" in capsys.readouterr().out
