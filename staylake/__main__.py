@@ -1,8 +1,9 @@
 """Run the whole flow from the command line.
 
-    spark-submit --conf spark.checkpoint.dir=<shared folder> -m staylake <feeds folder> <output folder>
+    spark-submit --py-files staylake.zip --conf spark.checkpoint.dir=<shared folder> \
+        staylake/__main__.py <feeds folder> <output folder>
 
-or ``python -m staylake`` with the same arguments. Bronze, silver, gold and the
+or ``python -m staylake <feeds folder> <output folder>`` locally. Bronze, silver, gold and the
 layer check results are written under the output folder.
 """
 
