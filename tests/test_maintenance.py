@@ -103,3 +103,20 @@ def test_presentation_orders(spark):
                                "booking_date string, city string")
     assert [tuple(r) for r in gold.presented(df, "daily").collect()] == [
         ("2025-01-02", "A"), ("2025-01-01", "A"), ("2025-01-01", "B")]
+
+
+def test_compact_rewrites_only_fragmented_partitions(spark, tmp_path):
+    path = str(tmp_path / "t")
+    rows = spark.range(0, 400).select(F.col("id"), (F.col("id") % 2).cast("string").alias("p"))
+    rows.filter("p = '0'").repartition(8).write.partitionBy("p").parquet(path)
+    rows.filter("p = '1'").coalesce(1).write.mode("append").partitionBy("p").parquet(path)
+
+    def files(part):
+        return sorted(r[0] for r in spark.read.parquet(path).filter(f"p = '{part}'")
+                      .select(F.input_file_name()).distinct().collect())
+
+    untouched = files("1")
+    got = ups.compact(spark, path, str(tmp_path / "stage"), "p")
+    assert sorted(r.id for r in got.collect()) == list(range(400))
+    assert len(files("0")) == 1
+    assert files("1") == untouched
