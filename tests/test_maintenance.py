@@ -120,3 +120,21 @@ def test_compact_rewrites_only_fragmented_partitions(spark, tmp_path):
     assert sorted(r.id for r in got.collect()) == list(range(400))
     assert len(files("0")) == 1
     assert files("1") == untouched
+
+
+def test_partitioned_retention_keeps_later_periods_and_silver(spark, data_dir, tmp_path):
+    root = f"{data_dir}/sf0.01"
+    path = str(tmp_path / "bronze")
+    rows = feeds.bronze(spark, root, feeds.BOOKINGS).withColumn(
+        "ingest_period", maintenance.period(F.col("kafka_timestamp"), "year"))
+    rows.write.partitionBy("ingest_period").parquet(path)
+    later = sorted(r[0] for r in spark.read.parquet(path).filter("ingest_period > '2025-01-01'")
+                   .select(F.input_file_name()).distinct().collect())
+    got = maintenance.retention(spark, path, "2025-01-01 00:00:00", str(tmp_path / "s"), "year")
+    assert sorted(r[0] for r in spark.read.parquet(path).filter("ingest_period > '2025-01-01'")
+                  .select(F.input_file_name()).distinct().collect()) == later
+    master = feeds.read_table(spark, root, "hotel_master")
+    trimmed = silver.snapshot(got.drop("ingest_period"), master).drop("last_updated_ts")
+    full = silver.silver_snapshot(spark, root).drop("last_updated_ts")
+    assert Counter(tuple(r) for r in trimmed.collect()) == Counter(tuple(r) for r in full.collect())
+    assert got.count() < rows.count()
