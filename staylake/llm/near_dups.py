@@ -86,14 +86,14 @@ def least_matches(percent: int, miss: float) -> list[int]:
     return least
 
 
-def in_question(a: np.ndarray, b: np.ndarray, least: list[int]) -> np.ndarray:
-    """Indices of the signature pairs that no batch rules out."""
+def in_question(a: np.ndarray, b: np.ndarray, least: list[int]) -> tuple[np.ndarray, np.ndarray]:
+    """Indices of the signature pairs that no batch rules out, and their equal hashes."""
     at, matches = np.arange(len(a)), np.zeros(len(a), np.int64)
     for k, m in enumerate(least):
         cut = slice(k * BATCH, (k + 1) * BATCH)
         matches = matches + (a[at, cut] == b[at, cut]).sum(axis=1)
         at, matches = at[matches >= m], matches[matches >= m]
-    return at
+    return at, matches
 
 
 def _matrix(signature: pa.Array) -> np.ndarray:
@@ -141,11 +141,13 @@ def _linked(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> DataF
         .where(similar("text_a", "text_b")).select("a", "b").distinct()
 
 
-def _pairs_apart(shared: DataFrame, signed: DataFrame, grouped: DataFrame, least: list[int]) -> DataFrame:
+def _pairs_apart(shared: DataFrame, signed: DataFrame, grouped: DataFrame, least: list[int],
+                 closest: bool) -> DataFrame:
     """Candidates within buckets whose members still lie in different groups.
 
     A bucket is compared in cells of about ``CELL`` members against ``CELL``, so a
-    large one spreads over tasks; only pairs in question leave a cell.
+    large one spreads over tasks; only pairs in question leave a cell. With ``closest``
+    each member gives only the most similar member of another group.
     """
     def compare(group: pa.Table) -> pa.Table:
         node, part = (group[c].to_numpy() for c in ("node", "part"))
@@ -154,9 +156,10 @@ def _pairs_apart(shared: DataFrame, signed: DataFrame, grouped: DataFrame, least
         low, across = part.min(), part.min() != part.max()
         found = []
         for i in np.flatnonzero(~seen & (part == low)):
-            other = ~seen & (joined != joined[i]) & ((part != low) if across else (node > node[i]))
+            other = ~seen & (joined != joined[i]) & ((part != low) if across else closest | (node > node[i]))
             at = np.flatnonzero(other)
-            at = at[in_question(np.broadcast_to(signed[i], (len(at), HASHES)), signed[at], least)]
+            left, matches = in_question(np.broadcast_to(signed[i], (len(at), HASHES)), signed[at], least)
+            at = at[left[[np.argmax(matches)]]] if closest and len(left) else at[left]
             # A pair that shares several bands is given out by the first of them.
             equal = (signed[at, :band * ROWS] == signed[i, :band * ROWS]).reshape(len(at), band, ROWS)
             at = at[~equal.all(axis=2).any(axis=1)]
@@ -187,8 +190,8 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", si
     ``miss`` is the accepted chance to drop a pair that is similar enough.
 
     Equal shingle sets are one node from the start, so copies cost no comparison. In
-    each bucket all members are first compared with a few of them; only members that
-    stay in different groups after that are compared with one another. Keys are whole
+    each bucket all members are first compared with a few of them, then those still in
+    different groups with the closest other one, and what is left with one another. Keys are whole
     numbers; rows with one key count as one document. Texts without words and rows
     without a key stand alone and are kept.
     """
@@ -214,7 +217,7 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", si
     def plausible(a: pa.Array, b: pa.Array) -> pa.Array:
         out = np.zeros(len(a), bool)
         if len(a):
-            out[in_question(_matrix(a), _matrix(b), least)] = True
+            out[in_question(_matrix(a), _matrix(b), least)[0]] = True
         return pa.array(out)
 
     to_leaders = shared.select("node", F.explode("leaders").alias("leader")).where("node <> leader") \
@@ -224,9 +227,13 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", si
         .where(plausible("signature_a", "signature_b")).select("a", "b")
     links = _linked(candidates, own, size, percent).checkpoint()
     grouped = components(links)
-    more = _linked(_pairs_apart(shared, signed, grouped, least), own, size, percent).checkpoint()
-    if not more.isEmpty():
-        grouped = components(links.union(more))
+    # The closest pairs join most of what belongs together, so few pairs are left for the full pass.
+    for closest in (True, False):
+        apart = _pairs_apart(shared, signed, grouped, least, closest).distinct()
+        more = _linked(apart, own, size, percent).checkpoint()
+        if not more.isEmpty():
+            links = links.union(more)
+            grouped = components(links)
 
     node = full.select("id", "content").join(least_keys, "content").groupBy("id").agg(F.min("node").alias("node"))
     found = node.join(grouped, "node", "left").select("id", F.coalesce("component", "node").alias("component_id"))
