@@ -7,7 +7,7 @@ the costly work (hashing, features, tokenising) is done on the distinct words.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from functools import lru_cache
 from typing import NamedTuple
 
@@ -88,46 +88,45 @@ def row_sums(row: np.ndarray, values: np.ndarray, rows: int) -> np.ndarray:
     return np.bincount(row, weights=values, minlength=rows).astype(np.int64)
 
 
-def encode_in_batches(tokenizer, texts: list[str]) -> Iterator:
-    """Encodings of ``texts`` in order, encoded in batches of about ``ENCODE_BYTES``."""
-    batch, size = [], 0
-    for text in texts:
-        batch.append(text)
-        size += 4 * len(text)
-        if size >= ENCODE_BYTES:
-            yield from tokenizer.encode_batch_fast(batch, add_special_tokens=False)
-            batch, size = [], 0
-    yield from tokenizer.encode_batch_fast(batch, add_special_tokens=False)
-
-
 class PieceEncoder:
-    """Keeps one value per distinct piece, e.g. its number of tokens, up to ``remember`` pieces."""
+    """Encodes pieces of text, each distinct one once while up to ``remember`` are known.
 
-    def __init__(self, tokenizer_file: str, value: Callable, remember: int = 400_000):
+    With ``keep_ids`` a piece's value is its ids (little-endian unsigned 32-bit),
+    else their number.
+    """
+
+    def __init__(self, tokenizer_file: str, keep_ids: bool, remember: int = 1_000_000):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
-        self.value, self.remember, self.known = value, remember, {}
-
-    def values(self, vocab: pa.Array) -> list:
-        texts = vocab.to_pylist()
+        self.keep_ids, self.remember, self.known = keep_ids, remember, {}
+
+    def _encode(self, batch: list[str]) -> None:
+        # Given as separate words, pieces share one call and are still encoded apart.
+        encoding = self.tokenizer.encode(batch, is_pretokenized=True, add_special_tokens=False)
+        counts = np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(batch))
+        if not self.keep_ids:
+            self.known.update(zip(batch, counts.tolist()))
+            return
+        raw, ends = np.array(encoding.ids, np.uint32).tobytes(), (4 * np.cumsum(counts)).tolist()
+        self.known.update(zip(batch, (raw[a:b] for a, b in zip([0, *ends], ends))))
+
+    def values(self, texts: list[str]) -> list:
+        """Value of each of the distinct ``texts``; new ones are encoded in batches of about ``ENCODE_BYTES``."""
         if len(self.known) > self.remember:
             self.known = {}
-        known = self.known
-        new = [t for t in texts if t not in known]
-        known.update(zip(new, map(self.value, encode_in_batches(self.tokenizer, new))))
-        return [known[t] for t in texts]
-
-
-def _ids(encoding) -> bytes:
-    return np.array(encoding.ids, np.uint32).tobytes()
-
-
-@lru_cache(maxsize=2)
-def count_encoder(tokenizer_file: str) -> PieceEncoder:
-    return PieceEncoder(tokenizer_file, len)
+        batch, size = [], 0
+        for text in [t for t in texts if t not in self.known]:
+            batch.append(text)
+            size += len(text)
+            if size >= ENCODE_BYTES:
+                self._encode(batch)
+                batch, size = [], 0
+        if batch:
+            self._encode(batch)
+        return list(map(self.known.__getitem__, texts))
 
 
 @lru_cache(maxsize=2)
-def id_encoder(tokenizer_file: str) -> PieceEncoder:
-    return PieceEncoder(tokenizer_file, _ids)
+def encoder(tokenizer_file: str, keep_ids: bool) -> PieceEncoder:
+    return PieceEncoder(tokenizer_file, keep_ids)

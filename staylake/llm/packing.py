@@ -62,8 +62,9 @@ class Packer:
 
     def add(self, keys: pa.Array, texts: pa.Array, tokenizer_file: str) -> None:
         parts = arrow_text.pieces(texts)
-        coded = arrow_text.id_encoder(tokenizer_file).values(parts.vocab)
-        ends = np.fromiter((t.endswith(SENTENCE_END) for t in parts.vocab.to_pylist()), bool, len(coded))
+        vocab = parts.vocab.to_pylist()
+        coded = arrow_text.encoder(tokenizer_file, True).values(vocab)
+        ends = np.fromiter((t.endswith(SENTENCE_END) for t in vocab), bool, len(vocab))
         # One more entry of the vocabulary ends each document.
         coded.append(np.uint32(self.end_id).tobytes())
         sizes = np.fromiter(map(len, coded), np.int64, len(coded)) // 4
