@@ -100,6 +100,11 @@ class PieceEncoder:
 
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
         self.keep_ids, self.remember, self.known = keep_ids, remember, {}
+        self.drops_space = not self.tokenizer.encode(" \t\n ", add_special_tokens=False).ids
+
+    def parts(self, texts: pa.Array) -> Parts:
+        """Texts cut where no token spans: plain words if white space gives no tokens, else pieces."""
+        return words(texts) if self.drops_space else pieces(texts)
 
     def _encode(self, batch: list[str]) -> None:
         # Given as separate words, pieces share one call and are still encoded apart.

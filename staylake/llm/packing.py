@@ -61,9 +61,10 @@ class Packer:
         self.sequences = 0
 
     def add(self, keys: pa.Array, texts: pa.Array, tokenizer_file: str) -> None:
-        parts = arrow_text.pieces(texts)
+        encoder = arrow_text.encoder(tokenizer_file, True)
+        parts = encoder.parts(texts)
         vocab = parts.vocab.to_pylist()
-        coded = arrow_text.encoder(tokenizer_file, True).values(vocab)
+        coded = encoder.values(vocab)
         ends = np.fromiter((t.endswith(SENTENCE_END) for t in vocab), bool, len(vocab))
         # One more entry of the vocabulary ends each document.
         coded.append(np.uint32(self.end_id).tobytes())

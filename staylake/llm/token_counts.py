@@ -21,8 +21,9 @@ def _sentencepiece(model_file: str):
 
 
 def _piecewise(texts: pa.Array, tokenizer_file: str) -> np.ndarray:
-    parts = arrow_text.pieces(texts)
-    counts = np.array(arrow_text.encoder(tokenizer_file, False).values(parts.vocab.to_pylist()), np.int64)
+    encoder = arrow_text.encoder(tokenizer_file, False)
+    parts = encoder.parts(texts)
+    counts = np.array(encoder.values(parts.vocab.to_pylist()), np.int64)
     return arrow_text.row_sums(parts.row, counts[parts.index] if len(counts) else parts.row, len(texts))
 
 
