@@ -23,7 +23,7 @@ from staylake.llm.components import components
 HASHES, ROWS, BATCH = 128, 5, 32
 BANDS = HASHES // ROWS
 # Members of a bucket that one task compares with one another.
-CELL = 2000
+CELL = 1000
 # Each mask orders keys anew, so its least key is another member of a bucket.
 ORDERS = (0, -1, 0x2AAAAAAAAAAAAAAA, 0x3333333333333333)
 
@@ -141,31 +141,36 @@ def _linked(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> DataF
         .where(similar("text_a", "text_b")).select("a", "b").distinct()
 
 
-def _pairs_apart(shared: DataFrame, signed: DataFrame, grouped: DataFrame, least: list[int],
-                 closest: bool) -> DataFrame:
-    """Candidates within buckets whose members still lie in different groups.
+def _links_apart(shared: DataFrame, signed: DataFrame, docs: DataFrame, grouped: DataFrame,
+                 least: list[int], size: int, percent: int) -> DataFrame:
+    """Links within buckets whose members still lie in different groups.
 
-    A bucket is compared in cells of about ``CELL`` members against ``CELL``, so a
-    large one spreads over tasks; only pairs in question leave a cell. With ``closest``
-    each member gives only the most similar member of another group.
+    A bucket is compared in cells of about ``CELL`` members against ``CELL``, so a large
+    one spreads over tasks. A cell compares each member with those of other groups, the
+    most similar first, and joins groups as it finds links; only these leave the cell.
     """
     def compare(group: pa.Table) -> pa.Table:
         node, part = (group[c].to_numpy() for c in ("node", "part"))
-        joined, seen = group["component"].to_numpy(), group["leads"].to_numpy(zero_copy_only=False)
+        joined, seen = group["component"].to_numpy().copy(), group["leads"].to_numpy(zero_copy_only=False)
         signed, band = _matrix(group["signature"].combine_chunks()), int(group["band"][0].as_py())
+        row, key = shingles(group["text"].combine_chunks(), size)
+        sets = np.split(key, np.searchsorted(row, np.arange(1, len(node))))
         low, across = part.min(), part.min() != part.max()
         found = []
         for i in np.flatnonzero(~seen & (part == low)):
-            other = ~seen & (joined != joined[i]) & ((part != low) if across else closest | (node > node[i]))
-            at = np.flatnonzero(other)
+            at = np.flatnonzero(~seen & (joined != joined[i]) & ((part != low) if across else (node > node[i])))
             left, matches = in_question(np.broadcast_to(signed[i], (len(at), HASHES)), signed[at], least)
-            at = at[left[[np.argmax(matches)]]] if closest and len(left) else at[left]
-            # A pair that shares several bands is given out by the first of them.
+            at = at[left[np.argsort(-matches, kind="stable")]]
+            # A pair that shares several bands is compared in the first of them.
             equal = (signed[at, :band * ROWS] == signed[i, :band * ROWS]).reshape(len(at), band, ROWS)
-            at = at[~equal.all(axis=2).any(axis=1)]
-            found.append(np.column_stack([np.minimum(node[at], node[i]), np.maximum(node[at], node[i])]))
-        pairs = np.concatenate([np.empty((0, 2), np.int64), *found])
-        return pa.table({"a": pairs[:, 0], "b": pairs[:, 1]})
+            for k in at[~equal.all(axis=2).any(axis=1)]:
+                if joined[k] != joined[i]:
+                    x, y = sets[i], sets[k]
+                    both = np.count_nonzero(y[np.minimum(np.searchsorted(y, x), len(y) - 1)] == x)
+                    if 100 * both >= percent * (len(x) + len(y) - both):
+                        found.append(sorted((int(node[i]), int(node[k]))))
+                        joined[joined == joined[k]] = joined[i]
+        return pa.table({c: pa.array([f[n] for f in found], pa.int64()) for n, c in enumerate("ab")})
 
     inside = Window.partitionBy("bucket")
     joined = shared.join(grouped, "node", "left").withColumn("component", F.coalesce("component", "node"))
@@ -176,8 +181,9 @@ def _pairs_apart(shared: DataFrame, signed: DataFrame, grouped: DataFrame, least
         .withColumn("other", F.explode(F.sequence(F.lit(0), parts - 1))) \
         .withColumn("cell", F.struct(F.least("part", "other"), F.greatest("part", "other")).cast("string"))
     leads = F.array_contains("leaders", F.col("node"))
-    return cells.join(signed, "node") \
-        .select("bucket", "cell", "band", "node", "part", "component", leads.alias("leads"), "signature") \
+    texts = docs.select(F.col("id").alias("node"), "text").dropDuplicates(["node"])
+    return cells.join(signed.join(texts, "node"), "node") \
+        .select("bucket", "cell", "band", "node", "part", "component", leads.alias("leads"), "signature", "text") \
         .groupBy("bucket", "cell").applyInArrow(compare, "a long, b long")
 
 
@@ -190,8 +196,8 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", si
     ``miss`` is the accepted chance to drop a pair that is similar enough.
 
     Equal shingle sets are one node from the start, so copies cost no comparison. In
-    each bucket all members are first compared with a few of them, then those still in
-    different groups with the closest other one, and what is left with one another. Keys are whole
+    each bucket all members are first compared with a few of them; only members that
+    stay in different groups after that are compared with one another. Keys are whole
     numbers; rows with one key count as one document. Texts without words and rows
     without a key stand alone and are kept.
     """
@@ -227,13 +233,9 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", si
         .where(plausible("signature_a", "signature_b")).select("a", "b")
     links = _linked(candidates, own, size, percent).checkpoint()
     grouped = components(links)
-    # The closest pairs join most of what belongs together, so few pairs are left for the full pass.
-    for closest in (True, False):
-        apart = _pairs_apart(shared, signed, grouped, least, closest).distinct()
-        more = _linked(apart, own, size, percent).checkpoint()
-        if not more.isEmpty():
-            links = links.union(more)
-            grouped = components(links)
+    more = _links_apart(shared, signed, own, grouped, least, size, percent).checkpoint()
+    if not more.isEmpty():
+        grouped = components(links.union(more))
 
     node = full.select("id", "content").join(least_keys, "content").groupBy("id").agg(F.min("node").alias("node"))
     found = node.join(grouped, "node", "left").select("id", F.coalesce("component", "node").alias("component_id"))
