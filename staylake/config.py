@@ -7,15 +7,13 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings a booking job expects: UTC business dates, adaptive execution with
-# skew splitting, dynamic partition overwrite for partition rewrites, and one JSON
-# parse per message (the JSON rewrite would re-parse the payload once per field).
+# skew splitting, and one JSON parse per message (the JSON rewrite would re-parse the payload once per field).
 JOB_CONF = {
     "spark.sql.optimizer.enableJsonExpressionOptimization": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.sources.partitionOverwriteMode": "dynamic",
 }
 
 

@@ -29,7 +29,8 @@ def round_half_up_ratio(num: Column, den: Column, scale: int, precision: int = 3
     n = num.cast("decimal(38,6)")
     d = den.cast("decimal(38,6)")
     scaled = F.abs(n) * F.lit(unit)
-    q = F.floor(F.try_divide(scaled * 2 + d, d * 2))
+    # Whole-number division; a quotient cut to six places could pass the next half.
+    q = F.call_function("div", scaled * 2 + d, F.nullif(d * 2, F.lit(0)))
     signed = F.when(n < 0, -q).otherwise(q)
     return F.when(d == 0, F.lit(None)).otherwise(
         (signed.cast("decimal(38,0)") / F.lit(unit)).cast(f"decimal({precision},{scale})")

@@ -140,7 +140,7 @@ def daily_kpis_core(reconciled: DataFrame) -> DataFrame:
     """Core daily KPIs; NULL city is its own group and the day is a midnight timestamp."""
     rows = reconciled.withColumn("booking_date", F.date_trunc("day", "created_at"))
     agg = rows.groupBy("booking_date", "city").agg(
-        F.count_distinct("booking_id").alias("total_bookings"),
+        F.count("booking_id").alias("total_bookings"),
         count_where(_status("confirmed")).alias("confirmed_bookings"),
         count_where(_status("cancelled")).alias("cancelled_bookings"),
         F.sum(F.when(_status("confirmed"), F.col("price"))).alias("_rev"),
@@ -167,7 +167,7 @@ def city_monthly(reconciled: DataFrame, reset_yearly: bool = False) -> DataFrame
         "metric_date", F.date_trunc("month", "created_at")
     )
     monthly = rows.groupBy("city", "metric_date").agg(
-        F.count_distinct("booking_id").alias("total_bookings_month"),
+        F.count("booking_id").alias("total_bookings_month"),
         F.coalesce(F.sum(F.when(_status("confirmed"), F.col("price"))), F.lit(0))
         .cast("decimal(22,2)").alias("total_revenue_month"),
         F.avg(F.col("star_rating").cast("double")).alias("avg_star_rating"),

@@ -178,7 +178,7 @@ def freshness(tables_by_name: dict[str, DataFrame], as_of: str,
 def check_freshness(spark: SparkSession, root: str, as_of: str = "2026-01-10 12:00:00") -> DataFrame:
     """Age of each bronze table's newest row: warn after 1 hour, error after 24 hours."""
     config.prepare(spark)
-    return freshness({f.name: feeds.bronze(spark, root, f) for f in feeds.FEEDS}, as_of)
+    return freshness({f.name: feeds.bronze(spark, root, f, distinct=False) for f in feeds.FEEDS}, as_of)
 
 
 def kpi_rules(as_of: str = "2026-01-10") -> list[checks.Rule]:

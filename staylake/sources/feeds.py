@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 
 from staylake import schemas
 from staylake.functions import rules
+from staylake.sources import tables
 from staylake.operators.sequence import number_within
 
 
@@ -73,14 +74,13 @@ def read_messages_stream(spark: SparkSession, root: str, feed: Feed,
                          max_files_per_trigger: int | None = None) -> DataFrame:
     """Stored messages as a file stream, the offline stand-in for a topic subscription.
 
-    The stream watches ``root`` for files named after the feed's message table
-    (``booking_messages.parquet``, ``booking_messages-0001.parquet``, ...).
+    The stream watches ``root`` for files and folders of part files named after the
+    feed's message table (``booking_messages.parquet``, ``booking_messages-0001.parquet``, ...).
     """
-    reader = spark.readStream.schema(schemas.ENVELOPE).option(
-        "pathGlobFilter", f"{feed.messages}*.parquet")
+    reader = spark.readStream.schema(schemas.ENVELOPE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(root.rstrip("/"))
+    return reader.parquet(f"{root.rstrip('/')}/{feed.messages}*.parquet")
 
 
 def subscribe(spark: SparkSession, bootstrap_servers: str, feed: Feed,
@@ -106,13 +106,19 @@ def value_text() -> Column:
     return F.col("value").cast("string")
 
 
+def is_json(text: Column) -> Column:
+    """True when ``text`` is one JSON value with nothing after it; False for NULL.
+
+    Set in brackets, one value is an array of length 1, while text after it breaks the
+    array. Repeated keys are allowed.
+    """
+    alone = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
+    return F.coalesce(alone, F.lit(False))
+
+
 def is_json_object(text: Column) -> Column:
     """True when ``text`` is one JSON object; False for NULL, empty, broken or non-object JSON."""
-    return (
-        text.isNotNull()
-        & F.ltrim(text).startswith("{")
-        & F.try_parse_json(text).isNotNull()
-    )
+    return is_json(text) & F.btrim(text, F.lit(" \t\r\n")).startswith("{")
 
 
 def decode(messages: DataFrame, feed: Feed) -> DataFrame:
@@ -154,11 +160,10 @@ def bronze_schema(feed: Feed) -> T.StructType:
 def accept(feed: Feed) -> Column:
     """True for messages bronze keeps.
 
-    Every gate requires a non-null payload id, and ``from_json`` yields a non-null
-    field only for a message that parsed as a JSON object, so the gate alone
-    decides; the separate ``decoded`` test is only needed to name the reason.
+    The message must be one JSON object (``from_json`` alone would also take one that
+    other text follows) and pass the feed's gate.
     """
-    return rules.passes(feed.gate())
+    return F.col("decoded") & rules.passes(feed.gate())
 
 
 def gate(decoded: DataFrame, feed: Feed) -> DataFrame:
@@ -203,7 +208,7 @@ def batch_scan(messages: DataFrame) -> DataFrame:
     """Consumer-style batch read: well-formed JSON messages of any shape, one per (partition, offset)."""
     text = value_text()
     return (
-        messages.filter(text.isNotNull() & F.try_parse_json(text).isNotNull())
+        messages.filter(is_json(text))
         .select(
             "topic", "partition", "offset",
             F.col("key").cast("string").alias("key"),
@@ -270,8 +275,8 @@ def publish(messages: DataFrame, topic: str, partitions: int, order: list[Column
     With ``bootstrap_servers`` the frame goes to the broker (Kafka connector needed),
     which assigns partitions and offsets. Offline, the envelope is appended as
     Parquet files under ``path``: messages of one key share a partition (hash of
-    the key) and offsets grow in ``order`` within each partition. Returns the
-    envelope that was written.
+    the key) and offsets grow in ``order`` within each partition, after the largest
+    offset that the topic already has there. Returns the envelope that was written.
     """
     if bootstrap_servers:
         keyed = messages.select(F.col("key").cast("binary").alias("key"),
@@ -281,6 +286,12 @@ def publish(messages: DataFrame, topic: str, partitions: int, order: list[Column
         return keyed
     part = F.pmod(F.xxhash64("key"), F.lit(partitions)).cast("int")
     numbered = number_within(messages.withColumn("_partition", part), "_partition", order, "_offset")
+    if tables.exists(messages.sparkSession, path):
+        # One row per partition of the topic.
+        ends = messages.sparkSession.read.schema(schemas.ENVELOPE).parquet(path).where(F.col("topic") == topic) \
+            .groupBy(F.col("partition").alias("_partition")).agg((F.max("offset") + 1).alias("_next")).checkpoint()
+        numbered = numbered.join(F.broadcast(ends), "_partition", "left") \
+            .withColumn("_offset", F.col("_offset") + F.coalesce("_next", F.lit(0)))
     envelope = numbered.select(
         F.col("key").cast("binary").alias("key"),
         F.col("value").cast("binary").alias("value"),

@@ -40,6 +40,16 @@ def overwrite_partitions(df: DataFrame, path: str, partition_by: list[str]) -> N
      .partitionBy(*partition_by).parquet(path))
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    try:
+        spark.read.parquet(path).schema
+        return True
+    except Exception as exc:  # the path is absent or holds no Parquet files
+        if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
+            return False
+        raise
+
+
 def stage(df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` once to ``path`` and read it back, cutting its lineage."""
     df.write.mode("overwrite").parquet(path)
