@@ -59,11 +59,14 @@ def shingles(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def signatures(row: np.ndarray, key: np.ndarray, rows: int) -> np.ndarray:
-    """MinHash signature per row, ``HASHES`` unsigned 32-bit numbers; rows without shingles have zeros."""
+    """MinHash signature per row: the low 16 bits of each of ``HASHES`` least hashes.
+
+    Unlike texts agree in a number by chance once in 65,536; rows without shingles have zeros.
+    """
     count = np.bincount(row, minlength=rows)
     full = count > 0
     first = (np.cumsum(count) - count)[full]
-    out = np.zeros((rows, HASHES), np.uint32)
+    out = np.zeros((rows, HASHES), np.uint16)
     if len(first):
         for j in range(HASHES):
             out[full, j] = np.minimum.reduceat(((key * _TIMES[j] + _PLUS[j]) >> np.uint64(32)).astype(np.uint32), first)
@@ -97,7 +100,7 @@ def in_question(a: np.ndarray, b: np.ndarray, least: list[int]) -> tuple[np.ndar
 
 
 def _matrix(signature: pa.Array) -> np.ndarray:
-    return np.frombuffer(b"".join(signature.to_pylist()), np.uint32).reshape(-1, HASHES)
+    return np.frombuffer(b"".join(signature.to_pylist()), np.uint16).reshape(-1, HASHES)
 
 
 def _sketch(text: Column, size: int) -> Column:
@@ -208,7 +211,7 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", si
     signed = full.join(least_keys.select(F.col("node").alias("id"), "content"), ["id", "content"], "left_semi") \
         .select(F.col("id").alias("node"), "signature").dropDuplicates(["node"]).checkpoint()
 
-    width = 4 * ROWS
+    width = 2 * ROWS
     bands = F.array(*[F.substring("signature", b * width + 1, width) for b in range(BANDS)])
     inside = Window.partitionBy("bucket")
     leaders = [F.min(F.col("node").bitwiseXOR(F.lit(o))).over(inside).bitwiseXOR(F.lit(o)) for o in ORDERS]
