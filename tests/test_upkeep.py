@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 from staylake import config
 from staylake.functions.columns import round_half_up_ratio
 from staylake.operators import upsert as ups
-from staylake.plans import maintenance
+from staylake.plans import gold, maintenance, silver
 from staylake.sources import feeds, tables
-from staylake.streaming import jobs
+from staylake.streaming import ingest, jobs
 from tests import rows
 
 
@@ -76,3 +76,39 @@ def test_ratio_is_exact_for_large_divisors(spark):
 def test_jobs_leave_the_overwrite_mode_alone(spark):
     config.prepare(spark)
     assert spark.conf.get("spark.sql.sources.partitionOverwriteMode").lower() == "static"
+
+
+def _envelope(spark, data):
+    sent = feeds.encode(rows.bookings(spark, data), "booking_id", feeds.BOOKING_MESSAGE,
+                        ["topic", "partition", "offset", F.col("kafka_timestamp").alias("timestamp")])
+    return sent.select(*[F.col(f.name).cast(f.dataType) for f in feeds.schemas.ENVELOPE.fields])
+
+
+def test_copy_in_a_later_batch_adds_no_bronze_row(spark, tmp_path):
+    where = ingest.feed_tables(str(tmp_path), feeds.BOOKINGS)
+    first, more = _envelope(spark, [{}, {}]), _envelope(spark, [{}, {}, {}])
+    for batch, envelope in enumerate([first, more, first, more]):
+        ingest.write_batch(envelope, batch, feeds.BOOKINGS, where)
+    ingest.write_batch(more, 1, feeds.BOOKINGS, where)  # replayed after later batches
+    offsets = [r.offset for r in ingest.read_bronze(spark, where, feeds.BOOKINGS).collect()]
+    assert sorted(offsets) == [0, 1, 2]
+
+
+def test_replay_dedup_drops_copies_without_update_time(spark, tmp_path):
+    envelope = _envelope(spark, [{"updated_at": None}, {"updated_at": None}, {}, {}])
+    for n in range(2):
+        envelope.write.parquet(f"{tmp_path}/in/booking_messages-{n}.parquet")
+    got = ingest.run_dedup(spark, f"{tmp_path}/in", f"{tmp_path}/out")
+    assert sorted(r.offset for r in got.collect()) == [0, 1, 2]
+
+
+def test_published_tables_hold_the_computed_rows(spark, data_dir):
+    root = f"{data_dir}/sf0.001"
+    clock = ("processing_ts", "last_updated_ts", "last_updated", "refreshed_at")
+    for table, computed in ((maintenance.reconciled_table, silver.silver_reconciled),
+                            (maintenance.snapshot_table, silver.silver_snapshot),
+                            (maintenance.daily_kpis_table, gold.kpis_v2_snapshot)):
+        got, want = table(spark, root, "month"), computed(spark, root)
+        assert got.columns == want.columns
+        assert got.drop(*clock).exceptAll(want.drop(*clock)).isEmpty()
+        assert got.count() == want.count() > 0
