@@ -48,13 +48,16 @@ def layer_counts(spark: SparkSession, root: str) -> DataFrame:
                      F.col("accepted").alias("row_count")),
         )))
         out = rows if out is None else out.unionByName(rows)
-    reconciled = silver.silver_reconciled(spark, root).checkpoint()
-    silver_n = reconciled.agg(F.lit("silver").alias("layer"), F.lit("bookings").alias("table_name"),
-                              F.count(F.lit(1)).alias("row_count"))
-    gold_n = gold.daily_kpis_v2(reconciled, one_row_per_booking=True).agg(
-        F.lit("gold").alias("layer"), F.lit("daily_kpis").alias("table_name"),
-        F.count(F.lit(1)).alias("row_count"))
-    return out.unionByName(silver_n).unionByName(gold_n)
+    # Gold has a row for each day and known city of silver, so one grouping counts both.
+    groups = silver.silver_reconciled(spark, root).groupBy(F.to_date("created_at"), "city").count()
+    counts = groups.agg(F.coalesce(F.sum("count"), F.lit(0)).alias("bookings"),
+                        F.count_if(F.col("city").isNotNull()).alias("kpis"))
+    return out.unionByName(counts.select(F.inline(F.array(
+        F.struct(F.lit("silver").alias("layer"), F.lit("bookings").alias("table_name"),
+                 F.col("bookings").alias("row_count")),
+        F.struct(F.lit("gold").alias("layer"), F.lit("daily_kpis").alias("table_name"),
+                 F.col("kpis").alias("row_count")),
+    ))))
 
 
 def rejection_rate(spark: SparkSession, root: str, window_seconds: int = 300,

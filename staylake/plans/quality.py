@@ -274,15 +274,15 @@ def check_layers(spark: SparkSession, root: str) -> DataFrame:
 def model_suites(spark: SparkSession, root: str, as_of: str = "2026-01-10"):
     """The declared data tests of the source, silver and both gold models.
 
-    Each silver is computed once and checkpointed to the shared folder, since
-    several suites read it.
+    Silver and gold are computed once and checkpointed to the shared folder, since
+    several rules read them.
     """
     bookings = feeds.bronze(spark, root, feeds.BOOKINGS)
     master = _master(spark, root)
     snap = _snapshot(spark, root).checkpoint()
     reconciled = silver.silver_reconciled(spark, root).checkpoint()
-    v1 = gold.daily_kpis_v1(reconciled)
-    v2 = gold.daily_kpis_v2(snap)
+    v1 = gold.daily_kpis_v1(reconciled).checkpoint()
+    v2 = gold.daily_kpis_v2(snap).checkpoint()
     clock = F.lit(as_of).cast("timestamp")
     nn = checks.not_null
     ex = checks.expression

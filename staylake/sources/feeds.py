@@ -71,15 +71,21 @@ def read_messages(spark: SparkSession, root: str, feed: Feed) -> DataFrame:
 
 
 def read_messages_stream(spark: SparkSession, root: str, feed: Feed,
-                         max_files_per_trigger: int | None = None) -> DataFrame:
+                         max_files_per_trigger: int | None = None,
+                         max_bytes_per_trigger: int = 1 << 30) -> DataFrame:
     """Stored messages as a file stream, the offline stand-in for a topic subscription.
 
+    A micro-batch takes files up to ``max_bytes_per_trigger``, at least one, or a fixed
+    number of files when ``max_files_per_trigger`` is given.
+
     The stream watches ``root`` for files and folders of part files named after the
     feed's message table (``booking_messages.parquet``, ``booking_messages-0001.parquet``, ...).
     """
     reader = spark.readStream.schema(schemas.ENVELOPE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    else:
+        reader = reader.option("maxBytesPerTrigger", max_bytes_per_trigger)
     return reader.parquet(f"{root.rstrip('/')}/{feed.messages}*.parquet")
 
 

@@ -122,6 +122,17 @@ def test_compact_rewrites_only_fragmented_partitions(spark, tmp_path):
     assert files("1") == untouched
 
 
+def test_compact_splits_a_large_partition(spark, tmp_path):
+    path = str(tmp_path / "t")
+    rows = spark.range(0, 40000).select("id", F.when(F.col("id") % 4 > 0, "large").alias("p"))
+    rows.repartition(12).write.partitionBy("p").parquet(path)
+    got = ups.compact(spark, path, str(tmp_path / "stage"), "p", target_file_bytes=50_000)
+    files = got.select("p", F.col("_metadata.file_path").alias("f"), F.col("_metadata.file_size").alias("n")).distinct()
+    per_part = {r.p: r.files for r in files.groupBy("p").agg(F.count("f").alias("files")).collect()}
+    assert 1 < per_part["large"] < 12 and 1 <= per_part[None] < 12
+    assert Counter(tuple(r) for r in got.collect()) == Counter(tuple(r) for r in rows.collect())
+
+
 def test_partitioned_retention_keeps_later_periods_and_silver(spark, data_dir, tmp_path):
     root = f"{data_dir}/sf0.01"
     path = str(tmp_path / "bronze")
