@@ -2,7 +2,8 @@
 
 Counts catch short, repetitive texts. Texts that pass them are compared with what
 their language looks like: the shares of character classes and of the language's
-most common words, by Jensen-Shannon distance.
+most common words, by Jensen-Shannon distance. How far a text may lie from its
+language's words follows from the language and from the length of the text.
 """
 
 from __future__ import annotations
@@ -23,16 +24,36 @@ SYMBOLS = "[#*$%&|<>]"
 # Character classes told apart; characters of none of them form one more class.
 CLASSES = (r"\p{Ll}", r"\p{Lu}", r"\p{N}", SYMBOLS)
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+# Common words are compared in groups that make up this share of their language or
+# more, as single words are too rare in short texts to compare.
+GROUP_SHARE = 0.01
+# Topics and passages in other languages may move a text of any length this far from its language.
+TOPIC_DISTANCE = 0.22
 
 
 class Reference(NamedTuple):
-    """Shares in one language: of character classes, and of common words plus all others."""
+    """Shares in one language: of character classes, and of groups of common words plus all others.
+
+    ``groups`` has the group of each common word, then that of all other words.
+    """
 
     classes: np.ndarray
     words: pa.Array
+    groups: np.ndarray
     shares: np.ndarray
 
 
+def word_groups(shares: np.ndarray) -> np.ndarray:
+    """Group of each common word, given their shares from the largest on, then that of all others."""
+    groups, group, held = [], 0, 0.0
+    for share in shares:
+        groups.append(group)
+        held += share
+        if held >= GROUP_SHARE:
+            group, held = group + 1, 0.0
+    return np.array([*groups, groups[-1] + 1 if groups else 0])
+
+
 def language_references(docs: DataFrame, text: str, lang: str, common: int = 50,
                         languages: int = 1000) -> dict[str | None, Reference]:
     """References from the words of all documents of each language.
@@ -55,12 +76,14 @@ def language_references(docs: DataFrame, text: str, lang: str, common: int = 50,
         found.setdefault(r["lang"], []).append(r)
     out = {}
     for name, own in found.items():
-        own.sort(key=lambda r: (r["word"] is None, r["word"]))
+        own.sort(key=lambda r: (r["word"] is None, -r["n"], r["word"]))
         kinds = np.array([[r[f"c{i}"] for i in range(len(CLASSES))] for r in own], float).sum(axis=0)
         kinds = np.append(kinds, sum(r["chars"] for r in own) - kinds.sum())
         listed = [r["word"] for r in own if r["word"] is not None]
         uses = np.array([r["n"] for r in own] + [0] * (len(own) == len(listed)), float)
-        out[name] = Reference(kinds / kinds.sum(), pa.array(listed, pa.string()), uses / uses.sum())
+        groups = word_groups(uses[:-1] / uses.sum())
+        out[name] = Reference(kinds / kinds.sum(), pa.array(listed, pa.string()), groups,
+                              np.bincount(groups, uses) / uses.sum())
     return out
 
 
@@ -74,6 +97,20 @@ def js_distance(counts: np.ndarray, reference: np.ndarray) -> np.ndarray:
     return np.sqrt(np.clip((a + b) / 2, 0, 1))
 
 
+def word_limits(shares: np.ndarray, n_words: np.ndarray, spread: float) -> np.ndarray:
+    """Largest word distance at which texts of ``n_words`` words pass for their language.
+
+    Words drawn at random from the language lie about sqrt((groups - 1) / (8 ln 2 n))
+    away from it; ``spread`` times that is allowed besides TOPIC_DISTANCE. The limit
+    stays below the distance of a text without any common word, unless the language
+    has so few common words that such texts are to be expected.
+    """
+    n = np.maximum(n_words, 1)
+    limits = np.hypot(TOPIC_DISTANCE, spread * np.sqrt((len(shares) - 1) / (8 * np.log(2) * n)))
+    without = js_distance(np.eye(len(shares))[-1:], shares)[0]
+    return np.where(shares[-1] ** n < 1e-6, np.clip(limits, TOPIC_DISTANCE, max(TOPIC_DISTANCE, 0.95 * without)), limits)
+
+
 def _repeated_words(parts: arrow_text.Parts, rows: int) -> np.ndarray:
     """Words per row that lie in a three-word window found more than once in the row."""
     row, w = parts.row, parts.index.astype(np.uint64)
@@ -105,7 +142,7 @@ def _repeated_lines(texts: pa.Array) -> np.ndarray:
     return np.bincount(row, minlength=len(texts)) - np.bincount(distinct, minlength=len(texts))
 
 
-def _measure(texts: pa.Array, langs: pa.Array, references: dict) -> list[np.ndarray]:
+def _measure(texts: pa.Array, langs: pa.Array, references: dict, spread: float) -> list[np.ndarray]:
     rows = len(texts)
     parts = arrow_text.words(texts)
     chars = pc.utf8_length(parts.vocab).to_numpy(zero_copy_only=False)
@@ -113,12 +150,13 @@ def _measure(texts: pa.Array, langs: pa.Array, references: dict) -> list[np.ndar
     per_row = [arrow_text.row_sums(parts.row, k[parts.index] if len(k) else parts.row, rows) for k in (*kinds, chars)]
     word_chars = per_row.pop()
     classes = np.column_stack([*per_row, word_chars - sum(per_row)])
-    class_distance, word_distance = np.zeros(rows), np.zeros(rows)
+    n_words = np.bincount(parts.row, minlength=rows)
+    class_distance, word_distance, word_limit = np.zeros(rows), np.zeros(rows), np.ones(rows)
     names = np.array(langs.to_pylist(), object)
     for name in set(names.tolist()) & references.keys():
         ref, own = references[name], np.flatnonzero([n == name for n in names])
         width = len(ref.shares)
-        place = pc.fill_null(pc.index_in(parts.vocab, ref.words), width - 1).to_numpy(zero_copy_only=False)
+        place = ref.groups[pc.fill_null(pc.index_in(parts.vocab, ref.words), len(ref.words)).to_numpy(zero_copy_only=False)]
         at = np.full(rows, -1)
         at[own] = np.arange(len(own))
         mine = at[parts.row] >= 0
@@ -126,39 +164,41 @@ def _measure(texts: pa.Array, langs: pa.Array, references: dict) -> list[np.ndar
         uses = np.bincount(cells, minlength=len(own) * width).reshape(len(own), width)
         class_distance[own] = js_distance(classes[own], ref.classes)
         word_distance[own] = js_distance(uses, ref.shares)
-    return [np.bincount(parts.row, minlength=rows), word_chars, per_row[CLASSES.index(SYMBOLS)],
-            _repeated_lines(texts), _repeated_words(parts, rows), class_distance, word_distance]
+        word_limit[own] = word_limits(ref.shares, n_words[own], spread)
+    return [n_words, word_chars, per_row[CLASSES.index(SYMBOLS)],
+            _repeated_lines(texts), _repeated_words(parts, rows), class_distance, word_distance, word_limit]
 
 
 def judged(docs: DataFrame, text: str = "text", lang: str = "lang", min_words: int = 50,
            compare_from: int = 100, max_class_distance: float = 0.3,
-           max_word_distance: float = 0.48) -> DataFrame:
+           word_spread: float = 1.9) -> DataFrame:
     """Add counts, distances from the language and the verdict ``kept`` to each document.
 
     * ``n_words``, ``word_chars``, ``n_symbols``, ``n_dup_lines`` (repeats of an
       earlier line), ``n_repeat_words`` (words in repeated three-word windows);
     * ``base_failed``: under ``min_words`` words, or over half of the words repeated;
     * ``class_distance``, ``word_distance``: from the references of the document's
-      language. They decide from ``compare_from`` words on, as short texts have
-      uneven histograms.
+      language. They decide from ``compare_from`` words on; ``word_limits`` tells how
+      ``word_spread`` bounds the second.
 
     Null texts count as empty and fail. Documents without a language are compared
     among themselves. Columns of the added names are replaced.
     """
     references = language_references(docs, text, lang)
-    names = [*COUNTS, "class_distance", "word_distance"]
-    kinds = [pa.int64()] * len(COUNTS) + [pa.float64()] * 2
+    added = [*COUNTS, "class_distance", "word_distance"]
+    names = [*added, "word_limit"]
+    kinds = [pa.int64()] * len(COUNTS) + [pa.float64()] * 3
 
     @F.arrow_udf(", ".join(f"{n} {'long' if k == pa.int64() else 'double'}" for n, k in zip(names, kinds)))
     def measure(texts: pa.Array, langs: pa.Array) -> pa.Array:
         found = [[np.empty(0)] * len(names)] + [
-            _measure(part, langs.slice(at, len(part)), references) for at, part in arrow_text.slices(texts)]
+            _measure(part, langs.slice(at, len(part)), references, word_spread) for at, part in arrow_text.slices(texts)]
         return pa.StructArray.from_arrays(
             [pa.array(np.concatenate(c), k, safe=False) for c, k in zip(zip(*found), kinds)], names=names)
 
     out = docs.withColumn("_measured", measure(F.col(text), F.col(lang).cast("string")))
-    out = out.withColumns({n: F.col(f"_measured.{n}") for n in names}).drop("_measured")
+    out = out.withColumns({n: F.col(f"_measured.{n}") for n in added})
     failed = (F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     unlike = (F.col("n_words") >= compare_from) & (
-        (F.col("class_distance") > max_class_distance) | (F.col("word_distance") > max_word_distance))
-    return out.withColumn("base_failed", failed).withColumn("kept", ~failed & ~unlike)
+        (F.col("class_distance") > max_class_distance) | (F.col("word_distance") > F.col("_measured.word_limit")))
+    return out.withColumn("base_failed", failed).withColumn("kept", ~failed & ~unlike).drop("_measured")
