@@ -170,7 +170,7 @@ def _measure(texts: pa.Array, langs: pa.Array, references: dict, spread: float)
 
 
 def judged(docs: DataFrame, text: str = "text", lang: str = "lang", min_words: int = 50,
-           compare_from: int = 100, max_class_distance: float = 0.3,
+           max_class_distance: float = 0.3,
            word_spread: float = 1.9) -> DataFrame:
     """Add counts, distances from the language and the verdict ``kept`` to each document.
 
@@ -178,8 +178,7 @@ def judged(docs: DataFrame, text: str = "text", lang: str = "lang", min_words: i
       earlier line), ``n_repeat_words`` (words in repeated three-word windows);
     * ``base_failed``: under ``min_words`` words, or over half of the words repeated;
     * ``class_distance``, ``word_distance``: from the references of the document's
-      language. They decide from ``compare_from`` words on; ``word_limits`` tells how
-      ``word_spread`` bounds the second.
+      language. ``word_limits`` tells how ``word_spread`` bounds the second.
 
     Null texts count as empty and fail. Documents without a language are compared
     among themselves. Columns of the added names are replaced.
@@ -199,6 +198,5 @@ def judged(docs: DataFrame, text: str = "text", lang: str = "lang", min_words: i
     out = docs.withColumn("_measured", measure(F.col(text), F.col(lang).cast("string")))
     out = out.withColumns({n: F.col(f"_measured.{n}") for n in added})
     failed = (F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
-    unlike = (F.col("n_words") >= compare_from) & (
-        (F.col("class_distance") > max_class_distance) | (F.col("word_distance") > F.col("_measured.word_limit")))
+    unlike = (F.col("class_distance") > max_class_distance) | (F.col("word_distance") > F.col("_measured.word_limit"))
     return out.withColumn("base_failed", failed).withColumn("kept", ~failed & ~unlike).drop("_measured")
