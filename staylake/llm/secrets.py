@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from staylake.llm import arrow_text
+from staylake.llm.text import SPACES
 
 # Kind, pattern, group that holds the value, least length of the value.
 PATTERNS = (
@@ -195,6 +196,18 @@ def tagged_words(texts: pa.Array, tagger: Tagger) -> dict[int, list[tuple[int, i
     return found
 
 
+def uncovered(text: str, start: int, end: int, spans: list[tuple[int, int, str]]) -> list[tuple[int, int]]:
+    """Parts of a stretch of ``text`` outside ``spans`` (by start) that hold more than white space and ``EDGES``."""
+    parts = []
+    for a, b, _ in [*spans, (end, end, "")]:
+        part = text[start:min(a, end)] if start < a else ""
+        if part.strip(EDGES + SPACES):
+            s = start + len(part) - len(part.lstrip(SPACES))
+            parts.append((s, s + len(part.strip(SPACES))))
+        start = max(start, b)
+    return parts
+
+
 def _spans(texts: pa.Array, tagger: Tagger | None) -> list[list[dict]]:
     tagged = tagged_words(texts, tagger) if tagger else {}
     matched = set(np.flatnonzero(pc.match_substring_regex(texts, MAY_MATCH).to_numpy(zero_copy_only=False)).tolist())
@@ -208,8 +221,7 @@ def _spans(texts: pa.Array, tagger: Tagger | None) -> list[list[dict]]:
             s, e = at[a][0], at[b][1]
             s += len(text[s:e]) - len(text[s:e].lstrip(EDGES))
             e -= len(text[s:e]) - len(text[s:e].rstrip(EDGES))
-            if s < e and all(e <= x or s >= y for x, y, _ in spans):
-                more.append((s, e, TAGGED))
+            more += [(x, y, TAGGED) for x, y in uncovered(text, s, e, spans)]
         # Sorting is stable: at equal starts, patterns keep their order and come first.
         out[r] = [{"kind": k, "start": s, "end": e} for s, e, k in sorted(spans + more, key=lambda x: x[0])]
     return out
@@ -219,7 +231,7 @@ SPANS = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end"
 
 
 def secret_spans(text: Column, tagger: Tagger | None) -> Column:
-    """Array of (kind, start, end) by start: pattern matches, and tagged words apart from them.
+    """Array of (kind, start, end) by start: pattern matches, and what they leave of tagged words.
 
     Places count code points; ``end`` is exclusive. Null and empty texts have none.
     """
