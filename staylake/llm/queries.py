@@ -17,8 +17,8 @@ from staylake.llm.token_counts import with_token_counts
 
 # Crawl policy: the verdict of a domain with its subdomains, and a folder with all below it.
 CRAWL_RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
-# Parts of host names that mark link farms, shops for pills, betting and the like.
-BAD_HOST_NAMES = ("adult", "ads-", "bets", "casino", "pills", "spam")
+# Words in host names that mark link farms, shops for pills, betting and the like.
+BAD_HOST_NAMES = ("adult", "ads", "bets", "casino", "pills", "spam")
 
 
 def tokenizer_file(name: str) -> str:

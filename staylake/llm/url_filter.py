@@ -119,8 +119,8 @@ def judged(pages: DataFrame, rules: dict[str, str], bad_names: tuple[str, ...],
 
     ``rules`` gives a verdict for keys like ``example.net/en/``: a domain with all its
     subdomains, and a folder with all below it (keys end in ``/``). The longest rule
-    that fits wins. Urls without a rule are blocked if one of the labels of their host
-    holds one of ``bad_names``; such hosts are listed with the rules. Null urls and urls
+    that fits wins. Urls without a rule are blocked if a label of their host, or a word
+    between its hyphens, is one of ``bad_names``; such hosts are listed with the rules. Null urls and urls
     without ``://`` have an empty host and path and are allowed. Columns of these names
     are replaced.
     """
@@ -129,7 +129,8 @@ def judged(pages: DataFrame, rules: dict[str, str], bad_names: tuple[str, ...],
     split = pages.withColumn("host", url_host(F.col(url))).withColumn("path", url_path(F.col(url)))
     hosts = F.concat(F.lit("host:"), "host")
     keyed = split.withColumn("_keys", F.concat(url_keys(F.col("host"), F.col("path")), F.array(hosts)))
-    named = F.col("name").startswith("host:") & F.col("name").rlike("|".join(bad_names)) if bad_names else F.lit(False)
+    words = F.split(F.substr("name", F.lit(len("host:") + 1)), "[.:@-]")
+    named = F.col("name").startswith("host:") & F.arrays_overlap(words, F.array(*map(F.lit, bad_names)).cast("array<string>"))
     universe = keyed.select("host", "path", "_keys").select(F.explode("_keys").alias("name")).distinct() \
         .select(F.xxhash64("name").alias("key"), (F.col("name").isin(*rules) | named).alias("listed")) \
         .groupBy("key").agg(F.max("listed").alias("listed"))

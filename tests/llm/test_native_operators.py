@@ -5,7 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from staylake.llm import chat, fingerprints, mixing, sharding, url_filter
+from staylake.llm import chat, fingerprints, mixing, queries, sharding, url_filter
 
 
 def word_sets(text, size=5):
@@ -137,6 +137,14 @@ def test_url_verdicts_equal_plain_ones(spark):
     assert url_filter.judged(pages.where("false"), rules, ()).collect() == []
 
 
+def test_bad_names_match_whole_words_of_hosts(spark):
+    clean = ["uploads-eu.example.org", "alphabets.org", "antispam.org", "adulthood.example", "host.org", "localhost:80"]
+    bad = ["ads-track.org", "my.free-bets.org", "SPAM.example", "a-casino-b.net:8080", "pills", "spam.localhost:80"]
+    pages = spark.createDataFrame([(f"https://{h}/x",) for h in clean + bad], "url string")
+    found = {r.url[8:-2]: r.verdict for r in url_filter.judged(pages, {}, queries.BAD_HOST_NAMES).collect()}
+    assert found == dict.fromkeys(clean, "allow") | dict.fromkeys(bad, "block")
+
+
 def test_cascade_is_exact_over_its_keys(spark):
     import numpy as np
 
