@@ -13,7 +13,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -54,37 +54,33 @@ def word_groups(shares: np.ndarray) -> np.ndarray:
     return np.array([*groups, groups[-1] + 1 if groups else 0])
 
 
-def language_references(docs: DataFrame, text: str, lang: str, common: int = 50,
-                        languages: int = 1000) -> dict[str | None, Reference]:
-    """References from the words of all documents of each language.
-
-    The driver receives ``common`` + 1 rows for each of the ``languages`` largest
-    languages at most; documents of any other language are not compared.
-    """
-    words = docs.select(F.col(lang).alias("lang"), F.explode(word_array(F.col(text))).alias("word"))
+def language_counts(docs: DataFrame, text: str, lang: str, common: int = 50) -> DataFrame:
+    """Words of all documents of each language: one row with its total counts and most common words."""
+    words = docs.select(F.col(lang).cast("string").alias("lang"), F.explode(word_array(F.col(text))).alias("word"))
     counted = words.groupBy("lang", "word").agg(F.count(F.lit(1)).alias("n"))
     rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "word"))
-    top = F.when(F.col("rank") <= common, F.col("word"))
-    classes = [F.sum(F.regexp_count("word", F.lit(c)) * F.col("n")).alias(f"c{i}") for i, c in enumerate(CLASSES)]
-    rows = counted.withColumn("rank", rank).groupBy("lang", top.alias("word")).agg(
-        F.sum("n").alias("n"), F.sum(F.length("word") * F.col("n")).alias("chars"), *classes)
-    size = F.sum("n").over(Window.partitionBy("lang"))
-    largest = F.dense_rank().over(Window.orderBy(F.desc("size"), "lang"))
-    found: dict = {}
-    for r in rows.withColumn("size", size).withColumn("place", largest) \
-            .where(F.col("place") <= languages).collect():
-        found.setdefault(r["lang"], []).append(r)
-    out = {}
-    for name, own in found.items():
-        own.sort(key=lambda r: (r["word"] is None, -r["n"], r["word"]))
-        kinds = np.array([[r[f"c{i}"] for i in range(len(CLASSES))] for r in own], float).sum(axis=0)
-        kinds = np.append(kinds, sum(r["chars"] for r in own) - kinds.sum())
-        listed = [r["word"] for r in own if r["word"] is not None]
-        uses = np.array([r["n"] for r in own] + [0] * (len(own) == len(listed)), float)
-        groups = word_groups(uses[:-1] / uses.sum())
-        out[name] = Reference(kinds / kinds.sum(), pa.array(listed, pa.string()), groups,
-                              np.bincount(groups, uses) / uses.sum())
-    return out
+    top = counted.withColumn("rank", rank).where(F.col("rank") <= common) \
+        .groupBy(F.col("lang").alias("of")).agg(F.sort_array(F.collect_list(F.struct("rank", "word", "n"))).alias("top"))
+    classes = F.array(*(F.sum(F.regexp_count("word", F.lit(c)) * F.col("n")) for c in CLASSES))
+    totals = counted.groupBy("lang").agg(
+        F.sum("n").alias("size"), F.sum(F.length("word") * F.col("n")).alias("chars"), classes.alias("classes"))
+    return totals.join(top, F.col("lang").eqNullSafe(F.col("of"))).drop("of")
+
+
+def reference(counts: Row | dict) -> Reference:
+    """Reference from a row of ``language_counts``."""
+    kinds = np.array([*counts["classes"], counts["chars"] - sum(counts["classes"])], float)
+    uses = np.array([w["n"] for w in counts["top"]], float)
+    uses = np.append(uses, counts["size"] - uses.sum())
+    groups = word_groups(uses[:-1] / uses.sum())
+    return Reference(kinds / kinds.sum(), pa.array([w["word"] for w in counts["top"]], pa.string()), groups,
+                     np.bincount(groups, uses) / uses.sum())
+
+
+def language_references(docs: DataFrame, text: str, lang: str, languages: int = 1000) -> dict[str | None, Reference]:
+    """References of the ``languages`` largest languages; documents of any other are not compared."""
+    largest = language_counts(docs, text, lang).orderBy(F.desc("size"), "lang").limit(languages)
+    return {r["lang"]: reference(r) for r in largest.collect()}
 
 
 def js_distance(counts: np.ndarray, reference: np.ndarray) -> np.ndarray:
