@@ -77,12 +77,6 @@ def reference(counts: Row | dict) -> Reference:
                      np.bincount(groups, uses) / uses.sum())
 
 
-def language_references(docs: DataFrame, text: str, lang: str, languages: int = 1000) -> dict[str | None, Reference]:
-    """References of the ``languages`` largest languages; documents of any other are not compared."""
-    largest = language_counts(docs, text, lang).orderBy(F.desc("size"), "lang").limit(languages)
-    return {r["lang"]: reference(r) for r in largest.collect()}
-
-
 def js_distance(counts: np.ndarray, reference: np.ndarray) -> np.ndarray:
     """Jensen-Shannon distance (0 to 1) of each row of counts from the reference shares."""
     p = counts / np.maximum(counts.sum(axis=1, keepdims=True), 1)
@@ -148,15 +142,22 @@ def _measure(texts: pa.Array, langs: pa.Array, references: dict, spread: float)
     classes = np.column_stack([*per_row, word_chars - sum(per_row)])
     n_words = np.bincount(parts.row, minlength=rows)
     class_distance, word_distance, word_limit = np.zeros(rows), np.zeros(rows), np.ones(rows)
-    names = np.array(langs.to_pylist(), object)
-    for name in set(names.tolist()) & references.keys():
-        ref, own = references[name], np.flatnonzero([n == name for n in names])
+    coded = langs.dictionary_encode(null_encoding="encode")
+    code = coded.indices.to_numpy(zero_copy_only=False)
+    names, code_of_part = coded.dictionary.to_pylist(), code[parts.row]
+    by_row, by_part = np.argsort(code, kind="stable"), np.argsort(code_of_part, kind="stable")
+    row_ends, part_ends = (np.cumsum(np.bincount(c, minlength=len(names))) for c in (code, code_of_part))
+    at = np.zeros(rows, np.int64)
+    for i, name in enumerate(names):
+        if name not in references:
+            continue
+        ref, own = references[name], by_row[row_ends[i - 1] if i else 0:row_ends[i]]
+        mine = by_part[part_ends[i - 1] if i else 0:part_ends[i]]
         width = len(ref.shares)
-        place = ref.groups[pc.fill_null(pc.index_in(parts.vocab, ref.words), len(ref.words)).to_numpy(zero_copy_only=False)]
-        at = np.full(rows, -1)
+        used, word = np.unique(parts.index[mine], return_inverse=True)
+        place = pc.fill_null(pc.index_in(parts.vocab.take(pa.array(used)), ref.words), len(ref.words))
         at[own] = np.arange(len(own))
-        mine = at[parts.row] >= 0
-        cells = at[parts.row[mine]] * width + place[parts.index[mine]]
+        cells = at[parts.row[mine]] * width + ref.groups[place.to_numpy(zero_copy_only=False)][word]
         uses = np.bincount(cells, minlength=len(own) * width).reshape(len(own), width)
         class_distance[own] = js_distance(classes[own], ref.classes)
         word_distance[own] = js_distance(uses, ref.shares)
@@ -166,8 +167,7 @@ def _measure(texts: pa.Array, langs: pa.Array, references: dict, spread: float)
 
 
 def judged(docs: DataFrame, text: str = "text", lang: str = "lang", min_words: int = 50,
-           max_class_distance: float = 0.3,
-           word_spread: float = 1.9) -> DataFrame:
+           max_class_distance: float = 0.3, word_spread: float = 1.9, languages: int = 1000) -> DataFrame:
     """Add counts, distances from the language and the verdict ``kept`` to each document.
 
     * ``n_words``, ``word_chars``, ``n_symbols``, ``n_dup_lines`` (repeats of an
@@ -178,20 +178,34 @@ def judged(docs: DataFrame, text: str = "text", lang: str = "lang", min_words: i
 
     Null texts count as empty and fail. Documents without a language are compared
     among themselves. Columns of the added names are replaced.
+
+    The references of the ``languages`` largest languages travel with the tasks; those
+    of all others are joined to their documents.
     """
-    references = language_references(docs, text, lang)
+    counts = language_counts(docs, text, lang).checkpoint()
+    largest = counts.orderBy(F.desc("size"), "lang").limit(languages).collect()
+    references = {r["lang"]: reference(r) for r in largest}
     added = [*COUNTS, "class_distance", "word_distance"]
     names = [*added, "word_limit"]
     kinds = [pa.int64()] * len(COUNTS) + [pa.float64()] * 3
 
     @F.arrow_udf(", ".join(f"{n} {'long' if k == pa.int64() else 'double'}" for n, k in zip(names, kinds)))
-    def measure(texts: pa.Array, langs: pa.Array) -> pa.Array:
+    def measure(texts: pa.Array, langs: pa.Array, joined: pa.Array) -> pa.Array:
+        first = {name: i for i, name in enumerate(langs.to_pylist())} if joined.null_count < len(joined) else {}
+        known = references | {name: reference(joined[i].as_py()) for name, i in first.items() if joined[i].is_valid}
         found = [[np.empty(0)] * len(names)] + [
-            _measure(part, langs.slice(at, len(part)), references, word_spread) for at, part in arrow_text.slices(texts)]
+            _measure(part, langs.slice(at, len(part)), known, word_spread) for at, part in arrow_text.slices(texts)]
         return pa.StructArray.from_arrays(
             [pa.array(np.concatenate(c), k, safe=False) for c, k in zip(zip(*found), kinds)], names=names)
 
-    out = docs.withColumn("_measured", measure(F.col(text), F.col(lang).cast("string")))
+    name, none = F.col(lang).cast("string"), F.lit(None).cast(counts.schema)
+    out = docs.withColumn("_counts", none)
+    if counts.count() > len(largest):
+        travels = F.coalesce(name.isin([n for n in references if n is not None]), F.lit(None in references))
+        others = counts.select(F.col("lang").alias("_of"), F.struct(*counts.columns).alias("_joined"))
+        joined = docs.where(~travels).join(others, name.eqNullSafe(F.col("_of")), "left")
+        out = out.where(travels).union(joined.select(*docs.columns, "_joined"))
+    out = out.withColumn("_measured", measure(F.col(text), name, F.col("_counts"))).drop("_counts")
     out = out.withColumns({n: F.col(f"_measured.{n}") for n in added})
     failed = (F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     unlike = (F.col("class_distance") > max_class_distance) | (F.col("word_distance") > F.col("_measured.word_limit"))
