@@ -67,13 +67,14 @@ def lines(texts: pa.Array) -> Parts:
     return _parts(pc.split_pattern(texts, "\n"))
 
 
-def pieces(texts: pa.Array) -> Parts:
+def pieces(texts: pa.Array, before: str = SPACE) -> Parts:
     """Texts cut before white space that follows other characters.
 
     No pre-token of a byte-level or white-space tokenizer spans such a cut, so the
-    tokens of the pieces, in order, are the tokens of the text.
+    tokens of the pieces, in order, are the tokens of the text. ``before`` names the
+    white space to cut at.
     """
-    marked = pc.replace_substring_regex(texts, f"([^{SPACE}])([{SPACE}])", rf"\1{MARK}\2")
+    marked = pc.replace_substring_regex(texts, f"([^{SPACE}])([{before}])", rf"\1{MARK}\2")
     lists = pc.split_pattern(marked, MARK)
     own = pc.match_substring(texts, MARK)
     if pc.any(own).as_py():

@@ -11,7 +11,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staylake.llm import mixing, near_dups, packing, quality, secrets, sharding, url_filter
+from staylake.llm import (html_text, mixing, near_dups, packing, quality, secrets, sharding, token_align,
+                          url_filter)
 from staylake.llm.text import word_count
 from staylake.llm.token_counts import with_token_counts
 
@@ -83,3 +84,17 @@ def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
     pieces = packing.pack(_documents(spark, root), tokenizer_file("word_bpe_49k.json"), width=4096, end_id=2)
     return pieces.select("doc_id", "start", (F.octet_length("ids") / 4).cast("long").alias("length"),
                          F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def page_texts(spark: SparkSession, root: str) -> DataFrame:
+    """Main text of each stored web page."""
+    pages = spark.read.parquet(f"{root}/pages.parquet").select("page_id", "url", "html")
+    return html_text.with_main_text(pages).drop("html")
+
+
+def token_alignment(spark: SparkSession, root: str) -> DataFrame:
+    """How the tokens of two tokenizers align in each document, with a digest of the groups."""
+    docs = _documents(spark, root).select("doc_id", "text")
+    found = token_align.aligned(docs, tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model"))
+    digest = F.when(F.col("n_a") > 0, F.sha2("groups", 256)).otherwise("")
+    return token_align.counted(found.withColumn("groups_sha256", digest).drop("groups"))
