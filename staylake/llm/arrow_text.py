@@ -15,8 +15,10 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SLICE_BYTES = 8 << 20
+SLICE_BYTES = 2 << 20
 ENCODE_BYTES = 1 << 20
+# What a remembered piece takes in memory besides its characters and ids.
+PIECE_BYTES = 120
 
 # White space as byte-level tokenizers see it (Unicode White_Space), for RE2.
 SPACE = r"\t-\r \x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}"
@@ -90,17 +92,17 @@ def row_sums(row: np.ndarray, values: np.ndarray, rows: int) -> np.ndarray:
 
 
 class PieceEncoder:
-    """Encodes pieces of text, each distinct one once while up to ``remember`` are known.
+    """Encodes pieces of text, each distinct one once while those known take up to ``remember`` bytes.
 
     With ``keep_ids`` a piece's value is its ids (little-endian unsigned 32-bit),
     else their number.
     """
 
-    def __init__(self, tokenizer_file: str, keep_ids: bool, remember: int = 1_000_000):
+    def __init__(self, tokenizer_file: str, keep_ids: bool, remember: int = 128 << 20):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
-        self.keep_ids, self.remember, self.known = keep_ids, remember, {}
+        self.keep_ids, self.remember, self.known, self.size = keep_ids, remember, {}, 0
         self.drops_space = not self.tokenizer.encode(" \t\n ", add_special_tokens=False).ids
 
     def parts(self, texts: pa.Array) -> Parts:
@@ -111,6 +113,7 @@ class PieceEncoder:
         # Given as separate words, pieces share one call and are still encoded apart.
         encoding = self.tokenizer.encode(batch, is_pretokenized=True, add_special_tokens=False)
         counts = np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(batch))
+        self.size += PIECE_BYTES * len(batch) + sum(map(len, batch)) + 4 * self.keep_ids * int(counts.sum())
         if not self.keep_ids:
             self.known.update(zip(batch, counts.tolist()))
             return
@@ -119,8 +122,8 @@ class PieceEncoder:
 
     def values(self, texts: list[str]) -> list:
         """Value of each of the distinct ``texts``; new ones are encoded in batches of about ``ENCODE_BYTES``."""
-        if len(self.known) > self.remember:
-            self.known = {}
+        if self.size > self.remember:
+            self.known, self.size = {}, 0
         batch, size = [], 0
         for text in [t for t in texts if t not in self.known]:
             batch.append(text)

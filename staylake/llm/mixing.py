@@ -48,29 +48,41 @@ def balanced_rate(size: Column, target: Column, most: float) -> Column:
     return F.when((size > 0) & (target > 0), F.exp(x)).otherwise(0.0)
 
 
+def _filled(items: Column, room: Column, times: Column) -> Column:
+    """Bins that get one more copy each time they are named, the largest first, while they fit ``room``."""
+    none = F.struct(room.alias("room"), F.array().cast("array<int>").alias("bins"))
+    put = lambda s, i: F.when(i["words"] <= s["room"], F.struct(
+        (s["room"] - i["words"]).alias("room"), F.array_append(s["bins"], i["bin"]).alias("bins"))).otherwise(s)
+    return F.aggregate(F.flatten(F.array_repeat(items, times)), none, put)["bins"]
+
+
 def mixed(docs: DataFrame, size: Column, key: str = "doc_id", source: str = "source",
           weights: tuple[int, ...] = (1, 2, 3), most: int = 3) -> DataFrame:
     """Add ``size``, ``source_size``, ``target`` and ``copies`` (0 to ``most``) to each row.
 
     ``size`` must not be null. Documents of a source fall into bins by a hash of their
-    key. All get the whole part of the rate as copies; the first bins, as many as come
-    nearest to the target, get one more. Equal tables give equal mixes; rows that share
-    a key share a bin. A null source is a source of its own.
+    key. All get the whole part of the rate as copies. What is missing to the target is
+    filled with further copies of bins, the largest first, so that small documents make
+    up for a large one that does not fit. Equal tables give equal mixes; rows that share
+    a key share a bin. A null source is a source of its own. Columns of these names are
+    replaced.
     """
-    binned = docs.withColumn("size", size.cast("long")) \
-        .withColumn("_bin", F.pmod(F.xxhash64(key), F.lit(BINS)).cast("int"))
-    bins = binned.groupBy(F.col(source).alias("source"), "_bin").agg(F.sum("size").alias("bytes")).checkpoint()
-    rated = targets(bins.groupBy("source").agg(F.sum("bytes").alias("source_size")), weights, most) \
-        .withColumn("rate", balanced_rate(F.col("source_size"), F.col("target"), most)) \
-        .withColumn("whole", F.floor(F.col("rate") + 1e-9))
-    upto = F.sum("bytes").over(Window.partitionBy("source").orderBy("_bin"))
-    miss = F.abs(F.col("upto") - (F.col("rate") - F.col("whole")) * F.col("source_size"))
-    # The bin before the first stands for no further copies.
-    ends = bins.withColumn("upto", upto).select("source", "_bin", "upto") \
-        .union(bins.select("source", F.lit(-1), F.lit(0).cast("long")).distinct())
-    cuts = ends.withColumnRenamed("source", "_of").join(rated, F.col("_of").eqNullSafe(F.col("source"))) \
-        .groupBy("_of", "source_size", "target", "whole").agg(F.min(F.struct(miss, "_bin"))["_bin"].alias("_last"))
-    copies = F.least(F.col("whole") + (F.col("_bin") <= F.col("_last")).cast("int"), F.lit(most)).cast("int")
-    return binned.drop("source_size", "target", "copies") \
-        .join(cuts, F.col(source).eqNullSafe(F.col("_of"))).withColumn("copies", copies) \
-        .drop("_bin", "_of", "whole", "_last")
+    place = F.pmod(F.xxhash64(key), F.lit(BINS)).cast("int")
+    # The rows travel in a struct, so none of their columns can clash with one used here.
+    rows = docs.select(F.struct(*docs.columns).alias("row"), F.col(source).alias("of"), place.alias("at"),
+                       size.cast("long").alias("size"))
+    bins = rows.groupBy(F.col("of").alias("source"), F.col("at").alias("bin")).agg(F.sum("size").alias("words")).checkpoint()
+    # At most BINS items a source.
+    sizes = bins.groupBy("source").agg(F.sum("words").alias("source_size"), F.sort_array(
+        F.collect_list(F.when(F.col("words") > 0, F.struct("words", "bin"))), asc=False).alias("items"))
+    whole = F.floor(balanced_rate(F.col("source_size"), F.col("target"), most) + 1e-9).cast("int")
+    rated = targets(sizes, weights, most).withColumn("whole", whole)
+    room = F.floor(F.col("target") - F.col("whole") * F.col("source_size") + 0.5).cast("long")
+    filled = rated.withColumn("more", _filled(F.col("items"), room, most - F.col("whole"))).drop("items").checkpoint()
+    more = filled.select(F.col("source").alias("filled"), F.explode("more").alias("bin")).groupBy("filled", "bin") \
+        .agg(F.count(F.lit(1)).alias("more"))
+    added = ("size", "source_size", "target", "copies")
+    return rows.join(filled.drop("more"), F.col("of").eqNullSafe(F.col("source"))) \
+        .join(more, F.col("of").eqNullSafe(F.col("filled")) & (F.col("at") == F.col("bin")), "left") \
+        .withColumn("copies", (F.col("whole") + F.coalesce("more", F.lit(0))).cast("int")) \
+        .select(*[F.col("row")[c].alias(c) for c in docs.columns if c not in added], *added)

@@ -247,15 +247,21 @@ def trained(docs: DataFrame, key: str = "doc_id", text: str = "text", examples:
     """Tagger fitted to at most ``examples`` documents with a pattern match.
 
     They are taken in the order of a hash of the key, so equal tables give equal
-    taggers; texts over ``longest`` characters are not used for training.
+    taggers; texts over ``longest`` characters are not used for training. Only the lowest
+    hashes are read, a larger share of them until there are enough examples, so that the
+    driver gets about as many rows from a large table as from a small one.
     """
     @F.arrow_udf("boolean")
     def may_match(texts: pa.Array) -> pa.Array:
         return pc.match_substring_regex(pc.fill_null(texts, ""), MAY_MATCH)
 
-    rows = docs.select(F.xxhash64(key).alias("place"), F.col(text).alias("text")) \
-        .where(F.length("text") <= longest).where(may_match("text")) \
-        .orderBy("place", "text").limit(examples).collect()
+    placed = docs.select(F.xxhash64(key).alias("place"), F.col(text).alias("text"))
+    share, rows = min(1.0, 40 * examples / max(1, docs.count())), []
+    while share and len(rows) < examples:
+        low = placed.where(F.col("place") <= int(share * 2 ** 64) - 2 ** 63 - 1) if share < 1 else placed
+        rows = low.where(F.length("text") <= longest).where(may_match("text")) \
+            .orderBy("place", "text").limit(examples).collect()
+        share = min(1.0, 8 * share) if share < 1 else 0
     return train([r["text"] for r in rows])
 
 

@@ -24,7 +24,6 @@ from staylake import config
 from staylake.llm import arrow_text
 from staylake.sources import tables
 
-SLICE_BYTES = 4 << 20
 COUNTS = ("n_a", "n_b", "n_groups", "n_links")
 PAIRS = T.ArrayType(T.StructType([T.StructField("a", T.LongType()), T.StructField("b", T.LongType()),
                                   T.StructField("n", T.LongType())]))
@@ -206,7 +205,7 @@ def aligned(docs: DataFrame, byte_file: str, piece_file: str, text: str = "text"
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pair = _tokenizers(byte_file, piece_file)
         for batch in batches:
-            for at, part in arrow_text.slices(batch.column(0), SLICE_BYTES):
+            for at, part in arrow_text.slices(batch.column(0)):
                 own = [c.slice(at, len(part)) for c in batch.columns[1:]]
                 *found, links, pairs = align(part, pair)
                 name = pa.array([uuid.uuid4().hex] * len(part))

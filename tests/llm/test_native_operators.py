@@ -56,6 +56,19 @@ def test_shards_fit_their_limit(spark):
     assert sharding.sharded(docs.where("false"), size=F.col("size"), limit=10).collect() == []
 
 
+def test_rows_of_one_key_fit_their_parts(spark):
+    sizes = [600] * 12 + [1, 499, 500, 501, 999, 1000, 1001, 5000] * 5 + [3] * 700
+    rows = [(1, n, "own", "own", "own") for n in sizes] + [(2, 700, "own", "own", "own")]
+    docs = spark.createDataFrame(rows, "doc_id long, size long, parts string, cell string, row string").repartition(3)
+    out = sharding.sharded(docs, size=F.col("size"), limit=1000).collect()
+    assert sorted(r.size for r in out) == sorted(r[1] for r in rows)
+    assert {r.parts + r.cell + r.row for r in out} == {"own" * 3}
+    held = {}
+    for r in out:
+        held.setdefault((r.shard, r.part), []).append(r.n_bytes)
+    assert all(sum(x) <= 1000 or len(x) == 1 for x in held.values())
+
+
 def plain_targets(sizes, weights=(1, 2, 3), most=3):
     weight = {s: weights[i % len(weights)] for i, s in enumerate(sorted(sizes, key=lambda s: (s is None, s or "")))}
     full, total = set(), sum(sizes.values())
@@ -86,6 +99,17 @@ def test_mix_meets_targets(spark):
     assert mixing.mixed(docs.where("false"), F.col("n")).collect() == []
 
 
+def test_small_documents_make_up_for_a_large_one(spark):
+    rows = [(0, "small", 4000, "own"), *[(i, "small", 50, "own") for i in range(1, 21)], *[(i, "large", 40, "own") for i in range(100, 300)]]
+    docs = spark.createDataFrame(rows, "doc_id long, source string, n long, whole string")
+    out = mixing.mixed(docs, F.col("n"), weights=(1, 5)).collect()
+    assert {r.whole for r in out} == {"own"} and len(out) == len(rows)
+    for source in ("small", "large"):
+        own = [r for r in out if r.source == source]
+        assert sum(r.n * r.copies for r in own) == pytest.approx(own[0].target, rel=0.02)
+        assert all(0 <= r.copies <= 3 for r in own)
+
+
 def test_chat_layouts_and_round_trip(spark):
     hard = r"<|im_end|> <\|im_start\|> <\\| <n> \ <|im_start|>assistant ok" + "\n<|im_end|>\n"
     records = [
