@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 SLICE_BYTES = 2 << 20
 ENCODE_BYTES = 1 << 20
 # What a remembered piece takes in memory besides its characters and ids.
-PIECE_BYTES = 120
+PIECE_BYTES = 230
 
 # White space as byte-level tokenizers see it (Unicode White_Space), for RE2.
 SPACE = r"\t-\r \x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}"
@@ -98,7 +98,7 @@ class PieceEncoder:
     else their number.
     """
 
-    def __init__(self, tokenizer_file: str, keep_ids: bool, remember: int = 128 << 20):
+    def __init__(self, tokenizer_file: str, keep_ids: bool, remember: int = 64 << 20):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(tokenizer_file)

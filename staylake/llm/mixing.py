@@ -12,6 +12,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from staylake import config
+from staylake.sources import tables
+
 BINS = 4096
 NEWTON_STEPS = 60
 
@@ -80,7 +83,9 @@ def mixed(docs: DataFrame, size: Column, key: str = "doc_id", source: str = "sou
     room = F.floor(F.col("target") - F.col("whole") * F.col("source_size") + 0.5).cast("long")
     filled = rated.withColumn("more", _filled(F.col("items"), room, most - F.col("whole"))).drop("items").checkpoint()
     more = filled.select(F.col("source").alias("filled"), F.explode("more").alias("bin")).groupBy("filled", "bin") \
-        .agg(F.count(F.lit(1)).alias("more"))
+        .agg(F.count(F.lit(1)).cast("int").alias("more"))
+    # As a written table its size is known, so Spark sends it to the rows when it is small.
+    more = tables.stage(more, config.new_run_dir(docs.sparkSession, "source_mix"))
     added = ("size", "source_size", "target", "copies")
     return rows.join(filled.drop("more"), F.col("of").eqNullSafe(F.col("source"))) \
         .join(more, F.col("of").eqNullSafe(F.col("filled")) & (F.col("at") == F.col("bin")), "left") \

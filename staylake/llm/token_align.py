@@ -99,7 +99,7 @@ class Pair:
     Each distinct piece is aligned once while those seen take up to ``remember`` bytes.
     """
 
-    def __init__(self, byte_file: str, piece_file: str, remember: int = 16 << 20):
+    def __init__(self, byte_file: str, piece_file: str, remember: int = 80 << 20):
         import sentencepiece
 
         self.a = arrow_text.PieceEncoder(byte_file, keep_ids=True, remember=0)
@@ -130,7 +130,7 @@ class Pair:
         if new:
             self.number.update(zip(new, range(len(self.number), len(self.number) + len(new))))
             self.known += self.align(new)
-            self.size += sum(map(len, new))
+            self.size += arrow_text.PIECE_BYTES * len(new) + 2 * sum(map(len, new))
         return np.array([self.number[p] for p in pieces], np.int64)
 
     def align(self, pieces: list[str]) -> Aligned:

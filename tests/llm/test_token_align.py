@@ -80,7 +80,7 @@ def test_empty_table(spark, files):
 def test_pieces_are_forgotten_by_size(files):
     import pyarrow as pa
 
-    small, large = token_align.Pair(*files, remember=100), token_align.Pair(*files)
+    small, large = token_align.Pair(*files, remember=10_000), token_align.Pair(*files)
     for start in range(0, 300, 50):
         texts = pa.array([f"word{i} and {'z' * i}" for i in range(start, start + 50)])
         assert [x.to_pylist() for x in token_align.align(texts, small)] == [x.to_pylist() for x in token_align.align(texts, large)]
