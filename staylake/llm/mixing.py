@@ -17,6 +17,7 @@ from staylake.sources import tables
 
 BINS = 4096
 NEWTON_STEPS = 60
+FEW = 64
 
 
 def targets(sizes: DataFrame, weights: tuple[int, ...], most: float) -> DataFrame:
@@ -52,11 +53,16 @@ def balanced_rate(size: Column, target: Column, most: float) -> Column:
 
 
 def _filled(items: Column, room: Column, times: Column) -> Column:
-    """Bins that get one more copy each time they are named, the largest first, while they fit ``room``."""
+    """Bins that get one more copy each time they are named, the largest first, while they fit ``room``.
+
+    With few items the first fits can leave a gap, so each of them is tried as the largest.
+    """
     none = F.struct(room.alias("room"), F.array().cast("array<int>").alias("bins"))
     put = lambda s, i: F.when(i["words"] <= s["room"], F.struct(
         (s["room"] - i["words"]).alias("room"), F.array_append(s["bins"], i["bin"]).alias("bins"))).otherwise(s)
-    return F.aggregate(F.flatten(F.array_repeat(items, times)), none, put)["bins"]
+    last = F.when(F.size(items) <= FEW, F.greatest(F.size(items) - 1, F.lit(0))).otherwise(0)
+    return F.array_min(F.transform(F.sequence(F.lit(0), last), lambda first: F.aggregate(
+        F.flatten(F.array_repeat(F.slice(items, first + 1, F.size(items)), times)), none, put)))["bins"]
 
 
 def mixed(docs: DataFrame, size: Column, key: str = "doc_id", source: str = "source",
