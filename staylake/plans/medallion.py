@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from staylake import config
+from staylake import config, schemas
 from staylake.operators import checks
 from staylake.plans import maintenance, quality
 from staylake.sources import feeds
@@ -24,7 +24,7 @@ def run(spark: SparkSession, root: str, base: str, grain: str = "day") -> DataFr
     silver_path, gold_path = f"{base}/silver/bookings", f"{base}/gold/daily_kpis"
     maintenance.publish_reconciled(spark, bookings, events, hotels, silver_path,
                                    f"{base}/staging/silver", grain)
-    current = maintenance.read_layer(spark, silver_path, maintenance.SILVER_PARTITION)
+    current = maintenance.read_layer(spark, silver_path, maintenance.SILVER_PARTITION, schemas.RECONCILED)
     maintenance.build_gold(current, gold_path, grain, one_row_per_booking=True)
     written = maintenance.read_gold(spark, gold_path)
     master = feeds.read_table(spark, root, "hotel_master")

@@ -655,3 +655,114 @@ SELECT layer, rule, failing_rows, failing_rows = 0 FROM silver WHERE (SELECT ok
 UNION ALL
 SELECT layer, rule, failing_rows, failing_rows = 0 FROM gold
 WHERE (SELECT ok FROM bronze_ok) AND (SELECT ok FROM silver_ok)"""
+
+# ---------------------------------------------------------------- history and customers
+
+_PERIODS = f"""
+seen AS (
+    SELECT booking_id, updated_at AS since, status, 1 AS version, kafka_timestamp, "partition", "offset" FROM bronze_bookings
+    UNION ALL
+    SELECT booking_id, event_ts, event_type, 0, kafka_timestamp, "partition", "offset" FROM bronze_events
+    WHERE booking_id IN (SELECT booking_id FROM bronze_bookings)),
+states AS (
+    SELECT booking_id, since, status FROM seen WHERE since IS NOT NULL AND status IN ('created', 'confirmed', 'cancelled')
+    QUALIFY row_number() OVER (PARTITION BY booking_id, since ORDER BY version DESC, {_ARRIVAL_DESC}) = 1),
+changes AS (
+    SELECT * FROM states
+    QUALIFY status IS DISTINCT FROM lag(status) OVER (PARTITION BY booking_id ORDER BY since)),
+periods AS (
+    SELECT booking_id, status, since AS valid_from, lead(since) OVER (PARTITION BY booking_id ORDER BY since) AS valid_to FROM changes)"""
+
+BOOKING_HISTORY_SQL = f"WITH {_BRONZE}, {_PERIODS} SELECT * FROM periods"
+
+BRONZE_LATE_VERSIONS_SQL = f"""WITH {_BRONZE},
+versions AS (
+    SELECT *, max(updated_at) OVER (PARTITION BY booking_id ORDER BY kafka_timestamp, "partition", "offset"
+                                    ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS newest
+    FROM bronze_bookings),
+flagged AS (SELECT *, newest IS NOT NULL AND (updated_at IS NULL OR updated_at < newest) AS late FROM versions)
+SELECT CAST(kafka_timestamp AS DATE) AS arrival_date, count(*) AS versions, count(*) FILTER (late) AS late_versions,
+       count(DISTINCT booking_id) FILTER (late) AS late_bookings,
+       max(epoch_us(newest) - epoch_us(updated_at)) FILTER (late) / 1000000.0 AS max_behind_seconds
+FROM flagged GROUP BY 1"""
+
+SILVER_DISAGREEMENTS_SQL = f"""WITH {_SILVER},
+pairs AS (
+    SELECT coalesce(r.booking_id, s.booking_id) AS booking_id, r.status AS r_status, s.status AS s_status,
+           r.booking_id IS NULL AS only_snapshot, s.booking_id IS NULL AS only_reconciled,
+           r.status IS DISTINCT FROM s.status AS status_differs, r.city IS DISTINCT FROM s.city AS city_differs,
+           r.star_rating IS DISTINCT FROM s.star_rating AS rating_differs
+    FROM silver_reconciled r FULL JOIN silver_snapshot s ON r.booking_id = s.booking_id),
+found AS (
+    SELECT booking_id, 'only_reconciled' AS difference FROM pairs WHERE only_reconciled
+    UNION SELECT booking_id, 'only_snapshot' FROM pairs WHERE only_snapshot
+    UNION SELECT booking_id, 'repeated' FROM silver_snapshot GROUP BY booking_id HAVING count(*) > 1
+    UNION SELECT booking_id, 'status' FROM pairs WHERE NOT only_reconciled AND NOT only_snapshot AND status_differs
+    UNION SELECT booking_id, 'city' FROM pairs WHERE NOT only_reconciled AND NOT only_snapshot AND city_differs
+    UNION SELECT booking_id, 'star_rating' FROM pairs WHERE NOT only_reconciled AND NOT only_snapshot AND rating_differs)
+SELECT f.booking_id, (SELECT max(r_status) FROM pairs p WHERE p.booking_id = f.booking_id) AS reconciled_status,
+       (SELECT max(s_status) FROM pairs p WHERE p.booking_id = f.booking_id) AS snapshot_status,
+       list_sort(list(f.difference)) AS differences
+FROM found f GROUP BY f.booking_id"""
+
+SILVER_AS_BOOKED_SQL = f"""WITH {_SILVER}
+SELECT s.booking_id, s.hotel_id, s.status, s.price, s.created_at, v.city AS city_then, v.star_rating AS star_rating_then,
+       v.start AS version_start, s.city AS city_now, s.star_rating AS star_rating_now
+FROM silver_reconciled s
+LEFT JOIN (SELECT *, coalesce(updated_at, kafka_timestamp) AS start FROM bronze_hotels) v
+  ON v.hotel_id = s.hotel_id AND v.start <= s.created_at
+QUALIFY row_number() OVER (PARTITION BY s.booking_id ORDER BY v.start DESC NULLS LAST, v.kafka_timestamp DESC,
+                           v."partition" DESC, v."offset" DESC) = 1"""
+
+CANCELLATION_CURVE_SQL = f"""WITH {_SILVER}, {_PERIODS},
+aged AS (
+    SELECT s.city, s.status = 'cancelled' AND p.valid_from IS NOT NULL AS gone,
+           greatest(0, floor((epoch_us(CASE WHEN s.status = 'cancelled' AND p.valid_from IS NOT NULL THEN p.valid_from
+                                       ELSE TIMESTAMP '2026-01-10' END) - epoch_us(s.created_at)) / 86400000000.0)) AS day
+    FROM silver_reconciled s
+    LEFT JOIN periods p ON p.booking_id = s.booking_id AND p.valid_to IS NULL AND p.valid_from <= TIMESTAMP '2026-01-10'
+    WHERE s.created_at <= TIMESTAMP '2026-01-10'),
+ages AS (SELECT city, day, count(*) AS n, count(*) FILTER (gone) AS cancelled FROM aged GROUP BY ALL),
+risk AS (SELECT *, sum(n) OVER (PARTITION BY city ORDER BY day DESC) AS at_risk FROM ages)
+SELECT city, CAST(day AS INTEGER) AS day, CAST(at_risk AS BIGINT) AS at_risk, cancelled,
+       product(1 - cancelled / at_risk) OVER (PARTITION BY city ORDER BY day) AS surviving
+FROM risk WHERE cancelled > 0"""
+
+CUSTOMER_COHORTS_SQL = f"""WITH {_SILVER},
+first AS (SELECT user_id, date_trunc('month', min(created_at)) AS cohort FROM silver_reconciled GROUP BY 1),
+sizes AS (SELECT cohort, count(*) AS cohort_size FROM first GROUP BY 1),
+months AS (
+    SELECT cohort, date_trunc('month', created_at) AS month, count(DISTINCT s.user_id) AS active,
+           sum(CASE WHEN status = 'confirmed' THEN price ELSE 0 END) AS revenue
+    FROM silver_reconciled s JOIN first f ON f.user_id = s.user_id GROUP BY 1, 2)
+SELECT CAST(m.cohort AS DATE) AS cohort_month, CAST(month AS DATE) AS booking_month,
+       datediff('month', m.cohort, month) AS months_since, cohort_size, active AS active_customers,
+       {_half_up('100 * active', 'cohort_size', 2)} AS retention_rate, revenue
+FROM months m JOIN sizes z ON z.cohort = m.cohort"""
+
+_AS_KNOWN = _SILVER.replace("WHERE copy_no = 1", "WHERE copy_no = 1 AND \"timestamp\" <= TIMESTAMP '2025-06-30 23:59:59.999999'")
+
+KPI_RESTATEMENTS_SQL = f"""WITH known AS (WITH {_AS_KNOWN} SELECT * FROM silver_reconciled),
+current AS (WITH {_SILVER} SELECT * FROM silver_reconciled),
+both_states AS (SELECT *, 1 AS was FROM known UNION ALL SELECT *, 0 FROM current)
+SELECT CAST(created_at AS DATE) AS booking_date, city,
+       count(*) FILTER (was = 1) AS bookings_then, count(*) FILTER (was = 0) AS bookings_now,
+       count(*) FILTER (was = 1 AND status = 'cancelled') AS cancelled_then,
+       count(*) FILTER (was = 0 AND status = 'cancelled') AS cancelled_now,
+       coalesce(sum(price) FILTER (was = 1 AND status = 'confirmed'), 0) AS revenue_then,
+       coalesce(sum(price) FILTER (was = 0 AND status = 'confirmed'), 0) AS revenue_now
+FROM both_states WHERE CAST(created_at AS DATE) <= DATE '2025-06-30' GROUP BY 1, 2
+HAVING bookings_then <> bookings_now OR cancelled_then <> cancelled_now OR revenue_then <> revenue_now"""
+
+_ERASED = "(SELECT booking_id FROM bronze_bookings WHERE user_id = 'usr-guest')"
+
+ERASE_CUSTOMERS_SQL = f"""WITH {_SILVER},
+counted AS (
+    SELECT 'bronze_bookings' AS table_name, count(*) AS n, count(*) FILTER (booking_id IN {_ERASED}) AS gone FROM bronze_bookings
+    UNION ALL SELECT 'bronze_events', count(*), count(*) FILTER (booking_id IN {_ERASED}) FROM bronze_events
+    UNION ALL SELECT 'silver_bookings', count(*), count(*) FILTER (booking_id IN {_ERASED}) FROM silver_reconciled
+    UNION ALL SELECT 'quarantine', count(*), count(*) FILTER (contains(v, 'usr-guest')) FROM (
+        SELECT v FROM dm_b WHERE NOT coalesce({BOOKING_GATE}, false)
+        UNION ALL SELECT v FROM dm_e WHERE NOT coalesce({EVENT_GATE}, false)
+        UNION ALL SELECT v FROM dm_h WHERE NOT coalesce({HOTEL_GATE}, false)) q)
+SELECT table_name, n AS rows_before, gone AS rows_removed, n - gone AS rows_left FROM counted"""

@@ -27,41 +27,44 @@ from staylake.schemas import RECONCILED_COLUMNS, SNAPSHOT_COLUMNS
 from staylake.sources import feeds
 
 
-def latest_bookings(bookings: DataFrame) -> DataFrame:
-    """Newest version per booking_id by updated_at (NULL lowest), ties to the later arrival."""
-    return latest_per_key(bookings, ["booking_id"],
+def latest_bookings(bookings: DataFrame, by: list[str] | tuple = ()) -> DataFrame:
+    """Newest version per booking_id by updated_at (NULL lowest), ties to the later arrival.
+
+    ``by`` names columns that tell several states apart, here and below; each gets its own result.
+    """
+    return latest_per_key(bookings, ["booking_id", *by],
                           [F.col("updated_at").desc_nulls_last(), *arrival_desc()])
 
 
-def latest_events(events: DataFrame) -> DataFrame:
+def latest_events(events: DataFrame, by: list[str] | tuple = ()) -> DataFrame:
     """Newest event per booking_id by event_ts, ties to the later arrival, then type a→z."""
-    slim = events.select("booking_id", "event_type", "event_ts",
+    slim = events.select("booking_id", *by, "event_type", "event_ts",
                          "kafka_timestamp", "partition", "offset")
-    return latest_per_key(slim, ["booking_id"],
+    return latest_per_key(slim, ["booking_id", *by],
                           [F.col("event_ts").desc_nulls_last(), *arrival_desc(),
                            F.col("event_type").asc_nulls_last()])
 
 
-def hotel_current(hotels: DataFrame) -> DataFrame:
+def hotel_current(hotels: DataFrame, by: list[str] | tuple = ()) -> DataFrame:
     """The last-arrived accepted version of every hotel (arrival decides, not updated_at)."""
-    latest = latest_per_key(hotels, ["hotel_id"], arrival_desc())
-    return latest.select("hotel_id", "city", "star_rating", "name", "updated_at", "kafka_timestamp")
+    latest = latest_per_key(hotels, ["hotel_id", *by], arrival_desc())
+    return latest.select("hotel_id", *by, "city", "star_rating", "name", "updated_at", "kafka_timestamp")
 
 
-def resolve(bookings: DataFrame, events: DataFrame) -> DataFrame:
+def resolve(bookings: DataFrame, events: DataFrame, by: list[str] | tuple = ()) -> DataFrame:
     """Newest booking joined to its newest event, with status, time and provenance resolved.
 
     Keeps the booking's ``updated_at`` for the rules. Both sides are partitioned by
     booking_id by their dedup, so the join adds no shuffle.
     """
-    b = latest_bookings(bookings)
-    e = latest_events(events).select(
-        "booking_id", F.col("event_type").alias("_event_type"), F.col("event_ts").alias("_event_ts")
+    b = latest_bookings(bookings, by)
+    e = latest_events(events, by).select(
+        "booking_id", *by, F.col("event_type").alias("_event_type"), F.col("event_ts").alias("_event_ts")
     )
-    joined = b.join(e, "booking_id", "left")
+    joined = b.join(e, ["booking_id", *by], "left")
     newer = F.coalesce(F.col("_event_ts") > F.col("updated_at"), F.lit(False))
     return joined.select(
-        "booking_id", "user_id", "hotel_id",
+        *by, "booking_id", "user_id", "hotel_id",
         F.when(newer, F.col("_event_type")).otherwise(F.col("status")).alias("status"),
         "price", "created_at", "updated_at",
         F.when(newer, F.col("_event_ts")).otherwise(F.col("updated_at")).alias("last_updated_ts"),
@@ -71,20 +74,20 @@ def resolve(bookings: DataFrame, events: DataFrame) -> DataFrame:
     )
 
 
-def enrich(valid: DataFrame, hotels: DataFrame) -> DataFrame:
+def enrich(valid: DataFrame, hotels: DataFrame, by: list[str] | tuple = ()) -> DataFrame:
     """Attach city and rating of each booking's current hotel; NULL when there is none."""
-    hotel = hotel_current(hotels).select("hotel_id", "city", "star_rating")
-    enriched = dimension_join(valid, hotel, "hotel_id", "left")
+    hotel = hotel_current(hotels, by).select("hotel_id", *by, "city", "star_rating")
+    enriched = dimension_join(valid, hotel, ["hotel_id", *by], "left")
     return enriched.select(
-        *[F.current_timestamp().alias(c) if c == "processing_ts" else F.col(c)
+        *by, *[F.current_timestamp().alias(c) if c == "processing_ts" else F.col(c)
           for c in RECONCILED_COLUMNS]
     )
 
 
-def reconcile(bookings: DataFrame, events: DataFrame, hotels: DataFrame) -> DataFrame:
+def reconcile(bookings: DataFrame, events: DataFrame, hotels: DataFrame, by: list[str] | tuple = ()) -> DataFrame:
     """Reconciled silver: resolve → rules → enrich with the current hotel."""
-    resolved = resolve(bookings, events)
-    return enrich(resolved.filter(rules.passes(rules.silver_rules())), hotels)
+    resolved = resolve(bookings, events, by)
+    return enrich(resolved.filter(rules.passes(rules.silver_rules())), hotels, by)
 
 
 def rule_rejects(bookings: DataFrame, events: DataFrame) -> DataFrame:

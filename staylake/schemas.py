@@ -66,3 +66,16 @@ SNAPSHOT_COLUMNS = [
     "booking_id", "user_id", "hotel_id", "status", "price", "created_at", "updated_at",
     "city", "star_rating", "bronze_processing_ts", "last_updated_ts",
 ]
+
+# Columns and types of the tables, to read them back even when they hold no rows yet.
+RECONCILED = ("booking_id string, user_id string, hotel_id string, status string, price decimal(10,2), "
+              "created_at timestamp, last_updated_ts timestamp, processing_ts timestamp, data_source string, "
+              "city string, star_rating int")
+SNAPSHOT = ("booking_id string, user_id string, hotel_id string, status string, price decimal(10,2), "
+            "created_at timestamp, updated_at timestamp, city string, star_rating int, "
+            "bronze_processing_ts timestamp, last_updated_ts timestamp")
+DAILY_KPIS = ("booking_date date, city string, total_bookings bigint, confirmed_bookings bigint, "
+              "cancelled_bookings bigint, pending_bookings bigint, cancellation_rate double, "
+              "total_revenue decimal(22,2), avg_confirmed_price decimal(11,2), avg_booking_price decimal(11,2), "
+              "min_price decimal(10,2), max_price decimal(10,2), avg_star_rating double, unique_customers bigint, "
+              "last_updated timestamp, refreshed_at timestamp")

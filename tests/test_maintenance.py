@@ -66,7 +66,7 @@ def test_schema_differences_ignore_order_and_nullability():
 def test_incremental_snapshot_rerun_and_empty_target(spark, data_dir, tmp_path):
     root = f"{data_dir}/sf0.001"
     master = feeds.read_table(spark, root, "hotel_master")
-    every = feeds.bronze(spark, root, feeds.BOOKINGS)
+    every = feeds.bronze(spark, root, feeds.BOOKINGS).withColumn("batch", F.lit(0))
     path = str(tmp_path / "silver")
     # An existing but empty target loads everything.
     empty = maintenance.with_created_date(silver.snapshot(every, master), "month").limit(0)

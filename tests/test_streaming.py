@@ -1,5 +1,6 @@
 """Streams over feeds split into several files equal the batch definitions."""
 
+import datetime as dt
 import os
 from collections import Counter
 
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 from staylake.plans import bronze, silver
 from staylake.sources import feeds
 from staylake.streaming import ingest, jobs
+from tests import rows
 
 
 def bag(df, drop=()):
@@ -34,23 +36,22 @@ def split_root(tmp_path_factory, data_dir):
 
 def test_reconcile_stream_over_several_batches_equals_batch(spark, split_root, data_dir, tmp_path):
     base = str(tmp_path / "run")
-    jobs.run_reconcile(spark, split_root, base, grain="month", max_files_per_trigger=1)
-    got = spark.read.parquet(f"{base}/silver").drop("created_date")
+    got = jobs.run_reconcile(spark, split_root, base, max_files_per_trigger=1, merge_every=2)
     want = silver.silver_reconciled(spark, f"{data_dir}/sf0.001")
     assert bag(got, ["processing_ts"]) == bag(want, ["processing_ts"])
-    assert spark.read.parquet(f"{base}/bronze/bookings").select("batch").distinct().count() == 3
+    assert spark.read.parquet(f"{base}/state/bookings/changes").select("batch").distinct().count() == 3
 
 
-def test_replayed_batch_changes_nothing(spark, data_dir, tmp_path):
-    base = str(tmp_path / "run")
+@pytest.mark.parametrize("order", [(0, 1, 2), (2, 1, 0), (1, 2, 0)])
+def test_batches_of_one_feed_each_end_like_one_batch(spark, data_dir, tmp_path, order):
     root = f"{data_dir}/sf0.001"
-    envelope = feeds.read_messages(spark, root, feeds.BOOKINGS).unionByName(
-        feeds.read_messages(spark, root, feeds.EVENTS)).unionByName(
-        feeds.read_messages(spark, root, feeds.HOTELS))
-    jobs.reconcile_batch(spark, envelope, 0, base, "month")
-    first = bag(spark.read.parquet(f"{base}/silver"), ["processing_ts"])
-    jobs.reconcile_batch(spark, envelope, 0, base, "month")
-    assert bag(spark.read.parquet(f"{base}/silver"), ["processing_ts"]) == first
+    state = jobs.state_of(spark, str(tmp_path / "state"), merge_every=2)
+    for batch, i in enumerate(order):
+        jobs.reconcile_batch(feeds.read_messages(spark, root, feeds.FEEDS[i]), batch, state, str(tmp_path / "s"))
+    want = bag(silver.silver_reconciled(spark, root), ["processing_ts"])
+    assert bag(jobs.current_silver(state), ["processing_ts"]) == want
+    jobs.reconcile_batch(feeds.read_messages(spark, root, feeds.FEEDS[order[-1]]), 2, state, str(tmp_path / "s"))
+    assert bag(jobs.current_silver(state), ["processing_ts"]) == want
 
 
 def test_ingest_stream_over_several_batches_equals_batch(spark, split_root, data_dir, tmp_path):
@@ -96,17 +97,38 @@ def test_medallion_second_run_adds_nothing(spark, data_dir, tmp_path):
     assert layers == {p: spark.read.parquet(f"{base}/{p}").count() for p in layers}
 
 
-def test_incremental_run_prunes_old_ingest_periods(spark, split_root, tmp_path, capsys):
+def test_incremental_run_merges_messages_delivered_late(spark, tmp_path, capsys):
     from staylake.plans import maintenance
 
-    where = ingest.run_feeds(spark, split_root, str(tmp_path / "run"), grain="month")
-    bookings = ingest.read_bronze(spark, where["bookings"], feeds.BOOKINGS, with_period=True)
-    master = spark.createDataFrame([("htl-00000001", "Velmora", 3)], "hotel_id string, city string, star_rating int")
-    path = str(tmp_path / "silver")
-    maintenance.incremental_snapshot(spark, bookings, master, path, str(tmp_path / "s1"), "month", "month")
-    mark = maintenance.high_water_mark(spark, path)
-    since = F.lit(mark) - F.expr(maintenance.MARK_OVERLAP)
-    fresh = bookings.filter(F.col("kafka_timestamp") >= since).filter(
-        F.col("ingest_period") >= maintenance.period(since, "month"))
-    fresh.explain()
-    assert "PartitionFilters: [isnotnull(ingest_period" in capsys.readouterr().out
+    day = lambda n: rows.at(1) + dt.timedelta(days=n)
+    master = spark.createDataFrame([("h1", "Velmora", 3)], "hotel_id string, city string, star_rating int")
+    where, path = ingest.feed_tables(str(tmp_path / "run"), feeds.BOOKINGS), str(tmp_path / "silver")
+    # The second batch brings a booking and a version whose broker times lie before the first batch.
+    batches = [[("b1", "created", 9), ("b2", "created", 9)], [("b3", "created", 2), ("b2", "cancelled", 3)], []]
+    for n, batch in enumerate(batches):
+        found = [{"booking_id": b, "status": s, "updated_at": rows.at(12) if s == "created" else day(1),
+                  "kafka_timestamp": day(d), "offset": 10 * n + i} for i, (b, s, d) in enumerate(batch)]
+        sent = feeds.encode(rows.bookings(spark, found), "booking_id", feeds.BOOKING_MESSAGE,
+                            ["topic", "partition", "offset", F.col("kafka_timestamp").alias("timestamp")])
+        envelope = sent.select(*[F.col(f.name).cast(f.dataType) for f in feeds.schemas.ENVELOPE.fields])
+        ingest.write_batch(envelope, n, feeds.BOOKINGS, where, "month")
+        bronze_rows = ingest.read_bronze(spark, where, feeds.BOOKINGS, with_period=True)
+        maintenance.incremental_snapshot(spark, bronze_rows, master, path, str(tmp_path / f"s{n}"), "month")
+    got = {r.booking_id: r.status for r in spark.read.parquet(path).collect()}
+    assert got == {"b1": "created", "b2": "cancelled", "b3": "created"}
+    assert maintenance.merged_batch(spark, path) == 1
+    bronze_rows.where("batch > 0").select("booking_id").explain()
+    assert "PartitionFilters: [isnotnull(batch" in capsys.readouterr().out
+
+
+def test_first_incremental_run_may_find_no_rows(spark, data_dir, tmp_path):
+    from staylake.plans import gold, maintenance
+
+    root, base = f"{data_dir}/sf0.001", str(tmp_path)
+    master = feeds.read_table(spark, root, "hotel_master")
+    every = feeds.bronze(spark, root, feeds.BOOKINGS).withColumn("batch", F.lit(1))
+    for n, found in enumerate((every.where("false"), every)):
+        changes = maintenance.incremental_snapshot(spark, found, master, f"{base}/silver", f"{base}/s{n}", "month")
+        maintenance.refresh_gold_groups(spark, f"{base}/silver", changes, f"{base}/gold", f"{base}/g{n}", "month")
+    skip = ["refreshed_at", "last_updated"]
+    assert bag(maintenance.read_gold(spark, f"{base}/gold"), skip) == bag(gold.kpis_v2_snapshot(spark, root), skip)
