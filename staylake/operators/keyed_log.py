@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from staylake.operators.latest import latest_per_key
 from staylake.sources import tables
 
-BUCKETS = 64
+BUCKETS = 16
 
 
 @dataclass(frozen=True)

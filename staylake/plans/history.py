@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from staylake import config
+from staylake.functions import rules
 from staylake.functions.columns import arrival_asc, arrival_desc, count_where, seconds_between
 from staylake.operators.latest import latest_per_key
 from staylake.plans import silver
@@ -151,6 +152,56 @@ def cancellations(reconciled: DataFrame, periods: DataFrame, as_of: str) -> Data
     return at_risk.select("city", "day", "at_risk", "cancelled", F.when(none_left, 0.0).otherwise(F.exp(log)).alias("surviving"))
 
 
+def fates(bookings: DataFrame, events: DataFrame, reconciled: DataFrame, rejects: DataFrame) -> DataFrame:
+    """What became of every booking id on the feeds, why it was lost, and its messages.
+
+    ``bookings`` and ``events`` are decoded messages, each once, accepted or not. The
+    first that holds: in_kpis, no_city, rule_rejected, gate_rejected, no_booking.
+    """
+    gate = rules.booking_gate()
+    usable = F.col("decoded") & F.col("booking_id").isNotNull()
+    # The reasons are a few fixed names, so their set stays small for any booking.
+    sent = bookings.where(usable).groupBy("booking_id").agg(
+        F.count(F.lit(1)).alias("booking_messages"), F.max(rules.passes(gate)).alias("accepted"),
+        F.array_sort(F.array_distinct(F.flatten(F.collect_set(rules.reasons(gate))))).alias("gate_reasons"))
+    told = events.where(usable).groupBy("booking_id").agg(F.count(F.lit(1)).alias("event_messages"))
+    kept = reconciled.select("booking_id", F.col("city").isNotNull().alias("has_city"))
+    lost = rejects.select("booking_id", F.col("reasons").alias("rule_reasons"))
+    rows = sent.join(told, "booking_id", "full").join(kept, "booking_id", "left").join(lost, "booking_id", "left")
+    fate = F.when(F.col("has_city"), "in_kpis").when(F.col("has_city").isNotNull(), "no_city") \
+        .when(F.col("rule_reasons").isNotNull(), "rule_rejected") \
+        .when(F.col("accepted").isNotNull(), "gate_rejected").otherwise("no_booking")
+    why = F.when(fate == "rule_rejected", F.col("rule_reasons")).when(fate == "gate_rejected", F.col("gate_reasons")) \
+        .otherwise(F.array().cast("array<string>"))
+    number = lambda c: F.coalesce(c, F.lit(0)).alias(c)
+    return rows.select("booking_id", fate.alias("fate"), why.alias("reasons"), number("booking_messages"), number("event_messages"))
+
+
+def forecast(reconciled: DataFrame, first_day: str, days: int = 28) -> DataFrame:
+    """Expected bookings per city for ``days`` days from ``first_day``, from bookings of earlier days alone.
+
+    A city's mean per day, scaled by how busy each weekday is over all cities.
+    """
+    start = F.lit(first_day).cast("date")
+    per_day = reconciled.where(F.col("city").isNotNull()).groupBy("city", F.to_date("created_at").alias("booking_date")) \
+        .agg(F.count(F.lit(1)).alias("n")).where(F.col("booking_date") < start)
+    span = per_day.agg(F.min("booking_date").alias("since"), F.sum("n").alias("total")) \
+        .withColumn("span", F.datediff(start, "since"))
+    level = per_day.groupBy("city").agg(F.sum("n").alias("n"))
+    # Seven rows, and the one row of the span.
+    weekday = per_day.groupBy(F.weekday("booking_date").alias("weekday")).agg(F.sum("n").alias("on_weekday"))
+    past = span.select("*", F.explode(F.sequence("since", F.date_sub(start, 1))).alias("day")) \
+        .groupBy("since", "span", "total", F.weekday("day").alias("weekday")).agg(F.count(F.lit(1)).alias("times"))
+    busy = past.join(weekday, "weekday", "left").select(
+        "weekday", "span", (F.coalesce("on_weekday", F.lit(0)) / F.col("times") / (F.col("total") / F.col("span"))).alias("factor"))
+    ahead = level.withColumn("booking_date", F.explode(F.sequence(start, F.date_add(start, days - 1)))) \
+        .withColumn("weekday", F.weekday("booking_date"))
+    # A weekday that has not come yet counts as an average one.
+    mean = F.col("n") / F.first("span", True).over(Window.partitionBy("city"))
+    return ahead.join(F.broadcast(busy), "weekday", "left") \
+        .select("city", "booking_date", (mean * F.coalesce("factor", F.lit(1.0))).alias("forecast"))
+
+
 # ---------------------------------------------------------------- jobs over stored feeds
 
 
@@ -186,3 +237,16 @@ def silver_as_booked(spark: SparkSession, root: str) -> DataFrame:
 def cancellation_curve(spark: SparkSession, root: str, as_of: str = "2026-01-10 00:00:00") -> DataFrame:
     """Per city, the share of bookings not yet cancelled by age in days."""
     return cancellations(silver.silver_reconciled(spark, root), booking_history(spark, root), as_of)
+
+
+def booking_fate(spark: SparkSession, root: str) -> DataFrame:
+    """Where every booking id seen on the feeds ended up, and why."""
+    config.prepare(spark)
+    decoded = [feeds.decode(feeds.read_messages(spark, root, f), f).dropDuplicates(["partition", "offset"])
+               for f in (feeds.BOOKINGS, feeds.EVENTS)]
+    return fates(*decoded, silver.silver_reconciled(spark, root), silver.business_rule_rejects(spark, root))
+
+
+def demand_forecast(spark: SparkSession, root: str, first_day: str = "2025-12-01") -> DataFrame:
+    """Expected bookings per city on each of the next 28 days."""
+    return forecast(silver.silver_reconciled(spark, root), first_day)

@@ -766,3 +766,24 @@ counted AS (
         UNION ALL SELECT v FROM dm_e WHERE NOT coalesce({EVENT_GATE}, false)
         UNION ALL SELECT v FROM dm_h WHERE NOT coalesce({HOTEL_GATE}, false)) q)
 SELECT table_name, n AS rows_before, gone AS rows_removed, n - gone AS rows_left FROM counted"""
+
+BOOKING_FATE_SQL = f"""WITH {_SILVER},
+rejects AS ({BUSINESS_RULE_REJECTS_SQL}),
+unusable AS ({PARSE_QUARANTINE_SQL}),
+sent AS (
+    SELECT booking_id, 1 AS b, 0 AS e FROM dm_b WHERE decoded AND booking_id IS NOT NULL
+    UNION ALL SELECT booking_id, 0, 1 FROM dm_e WHERE decoded AND booking_id IS NOT NULL),
+ids AS (SELECT booking_id, sum(b) AS booking_messages, sum(e) AS event_messages FROM sent GROUP BY 1),
+gated AS (
+    SELECT booking_id, list_sort(list(DISTINCT reason)) AS reasons FROM (
+        SELECT d.booking_id, unnest(u.reasons) AS reason FROM dm_b d
+        JOIN unusable u ON u.topic = d.topic AND u."partition" = d."partition" AND u."offset" = d."offset") GROUP BY 1)
+SELECT i.booking_id,
+       CASE WHEN s.city IS NOT NULL THEN 'in_kpis' WHEN s.booking_id IS NOT NULL THEN 'no_city'
+            WHEN r.booking_id IS NOT NULL THEN 'rule_rejected' WHEN booking_messages > 0 THEN 'gate_rejected'
+            ELSE 'no_booking' END AS fate,
+       CASE WHEN s.booking_id IS NOT NULL THEN [] WHEN r.booking_id IS NOT NULL THEN r.reasons
+            WHEN booking_messages > 0 THEN g.reasons ELSE [] END AS reasons,
+       booking_messages, event_messages
+FROM ids i LEFT JOIN silver_reconciled s ON s.booking_id = i.booking_id
+LEFT JOIN rejects r ON r.booking_id = i.booking_id LEFT JOIN gated g ON g.booking_id = i.booking_id"""

@@ -12,6 +12,7 @@ CASES = [
     (history.silver_disagreements, ref.SILVER_DISAGREEMENTS_SQL),
     (history.silver_as_booked, ref.SILVER_AS_BOOKED_SQL),
     (history.cancellation_curve, ref.CANCELLATION_CURVE_SQL),
+    (history.booking_fate, ref.BOOKING_FATE_SQL),
     (customers.customer_cohorts, ref.CUSTOMER_COHORTS_SQL),
     (customers.erase_customers, ref.ERASE_CUSTOMERS_SQL),
 ]
