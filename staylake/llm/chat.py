@@ -7,6 +7,9 @@ its own control strings inside texts, so the text can be read back exactly.
 
 from __future__ import annotations
 
+import re
+from functools import reduce
+from operator import and_
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -27,6 +30,12 @@ class Listed(NamedTuple):
     def paths(self) -> str:
         return f"OBJECT<{self.field}: ARRAY<OBJECT<{', '.join(sorted((self.role, self.text)))}>>>"
 
+    def fits(self, record: Column) -> Column:
+        """Whether the record has these fields among others; an empty array has no turns."""
+        found = F.schema_of_variant(F.try_variant_get(record, f"$.{self.field}", "variant"))
+        named = [found.rlike(rf"^ARRAY<OBJECT<(.*, )?{re.escape(name)}: ") for name in (self.role, self.text)]
+        return (found == "ARRAY<VOID>") | (named[0] & named[1])
+
     def turns(self, record: Column) -> Column:
         rows = F.variant_get(record, f"$.{self.field}", f"array<struct<{self.role}: string, {self.text}: string>>")
         names = F.create_map(*[F.lit(x) for pair in self.roles.items() for x in pair]) if self.roles else None
@@ -43,6 +52,11 @@ class Flat(NamedTuple):
     def paths(self) -> str:
         return f"OBJECT<{', '.join(sorted(f for _, own in self.fields for f in own))}>"
 
+    def fits(self, record: Column) -> Column:
+        """Whether the record has these fields among others."""
+        fields = [f for _, own in self.fields for f in own]
+        return reduce(and_, [F.try_variant_get(record, f"$.{f}", "variant").isNotNull() for f in fields])
+
     def turns(self, record: Column) -> Column:
         text = lambda own: F.concat_ws("\n\n", *[F.variant_get(record, f"$.{f}", "string") for f in own])
         return F.array(*[F.struct(F.lit(role).alias("role"), text(own).alias("text")) for role, own in self.fields])
@@ -66,8 +80,14 @@ def schema_fingerprint(record: Column) -> Column:
 
 
 def canonical_turns(record: Column, layouts: tuple = LAYOUTS) -> Column:
-    """Turns (role, text) of a variant record; null if no layout has its fingerprint."""
+    """Turns (role, text) of a variant record; null if it lacks the fields of every layout.
+
+    The fingerprint selects the layout. A record with further fields takes the layout with
+    the most fields of those it has.
+    """
     found = F.lit(None).cast(TURNS)
+    for layout in sorted(reversed(layouts), key=lambda x: len(x.paths().split(", "))):
+        found = F.when(layout.fits(record), layout.turns(record).cast(TURNS)).otherwise(found)
     mark = schema_fingerprint(record)
     for layout in reversed(layouts):
         found = F.when(mark == F.xxhash64(F.lit(layout.paths())), layout.turns(record).cast(TURNS)).otherwise(found)

@@ -136,6 +136,20 @@ def test_chat_layouts_and_round_trip(spark):
         assert r.formatted.count(chat.START) == len(roles)
 
 
+def test_records_with_more_fields_keep_their_turns(spark):
+    records = {
+        '{"id":7,"messages":[{"role":"user","content":"a","name":"x"},{"role":"assistant","content":"b"}]}': "ab",
+        '{"messages":[]}': "", '{"id":"x","messages":[],"tags":["t"]}': "",
+        '{"prompt":"a","response":"b","score":{"by":"x"}}': "ab",
+        '{"instruction":"a","output":"b","source":null}': "ab",
+        '{"system":"s","prompt":"a","response":"b","id":1}': "sab",
+        '{"messages":[{"role":"user"}]}': None, '{"id":1}': None, '[1]': None,
+    }
+    df = spark.createDataFrame([(r,) for r in records], "json string").withColumn("record", F.parse_json("json"))
+    out = chat.formatted(df).withColumn("turns", chat.read_turns(F.col("formatted"))).drop("record").collect()
+    assert {r.json: None if r.formatted is None else "".join(t.text for t in r.turns) for r in out} == records
+
+
 def plain_verdict(url, rules):
     host = path = ""
     if url and "://" in url:
