@@ -13,6 +13,9 @@ from pyspark.sql.types import BinaryType, LongType, StructField, StructType
 
 from staylake.llm import arrow_text
 
+# Text packed at a time; the cuts of a longer run leave less padding.
+PACKED_BYTES = 8 << 20
+
 SENTENCE_END = (".", "!", "?", "。", "…", '."', '!"', '?"')
 
 
@@ -158,7 +161,7 @@ def pack(docs: DataFrame, tokenizer_file: str, key: str = "doc_id", text: str =
             return pa.RecordBatch.from_arrays(cols, names=names)
 
         for batch in batches:
-            for at, texts in arrow_text.slices(batch.column(1)):
+            for at, texts in arrow_text.slices(batch.column(1), PACKED_BYTES):
                 packer.add(batch.column(0).slice(at, len(texts)), texts, tokenizer_file)
                 if out := packer.take(final=False):
                     yield rows(out)
