@@ -40,6 +40,42 @@ def cohorts(reconciled: DataFrame) -> DataFrame:
         percent_half_up(F.col("active_customers"), F.col("cohort_size")).cast("decimal(5,2)").alias("retention_rate"), "revenue")
 
 
+# Bookings under these ids belong to no single customer.
+SHARED_IDS = ("usr-guest", "nan")
+# A customer with more hotels than this has them paired by several tasks.
+HOTELS_A_SLICE = 1000
+
+
+def booked_together(reconciled: DataFrame, shared_ids: tuple[str, ...] = SHARED_IDS, most: int = 10) -> DataFrame:
+    """For every hotel, the ``most`` hotels whose customers are most alike.
+
+    Similarity is the number of customers of both hotels over that of either. Each pair of
+    hotels is counted once and read in both directions. The work follows the number of
+    hotels that single customers have booked, not the number of all hotels.
+    """
+    stays = reconciled.where(~F.col("user_id").isin(*shared_ids)).select("user_id", "hotel_id").distinct()
+    sizes = stays.groupBy("hotel_id").agg(F.count(F.lit(1)).alias("customers"))
+    slices = stays.groupBy("user_id").agg(F.count(F.lit(1)).alias("hotels")).where("hotels > 1") \
+        .select("user_id", F.ceil(F.col("hotels") / HOTELS_A_SLICE).cast("int").alias("slices"))
+    several = stays.join(slices, "user_id")
+    left = several.select("user_id", "hotel_id", F.pmod(F.xxhash64("hotel_id"), "slices").cast("int").alias("slice"))
+    right = several.select("user_id", F.col("hotel_id").alias("other_hotel_id"),
+                           F.explode(F.sequence(F.lit(0), F.col("slices") - 1)).alias("slice"))
+    common = left.join(right, ["user_id", "slice"]).where("hotel_id < other_hotel_id") \
+        .groupBy("hotel_id", "other_hotel_id").agg(F.count(F.lit(1)).alias("common_customers"))
+
+    others = sizes.select(F.col("hotel_id").alias("other_hotel_id"), F.col("customers").alias("other_customers"))
+    either = F.col("customers") + F.col("other_customers") - F.col("common_customers")
+    alike = common.join(sizes, "hotel_id").join(others, "other_hotel_id") \
+        .withColumn("similarity", F.col("common_customers") / either)
+    way = lambda a, b: F.struct(F.col(a).alias("hotel_id"), F.col(b).alias("other_hotel_id"))
+    both_ways = alike.select(F.inline(F.array(way("hotel_id", "other_hotel_id"), way("other_hotel_id", "hotel_id"))),
+                             "common_customers", "similarity")
+    best = Window.partitionBy("hotel_id").orderBy(F.desc("similarity"), F.desc("common_customers"), "other_hotel_id")
+    return both_ways.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= most) \
+        .select("hotel_id", "rank", "other_hotel_id", "common_customers", "similarity")
+
+
 class Stored(NamedTuple):
     """A stored table, the column it is partitioned by, and which of its rows are to go."""
 
@@ -113,6 +149,11 @@ def customer_cohorts(spark: SparkSession, root: str) -> DataFrame:
     return cohorts(silver.silver_reconciled(spark, root))
 
 
+def also_booked(spark: SparkSession, root: str) -> DataFrame:
+    """The ten hotels most often booked by the customers of each hotel."""
+    return booked_together(silver.silver_reconciled(spark, root))
+
+
 def land_layers(spark: SparkSession, root: str, base: str, grain: str = "month") -> list[Stored]:
     """Store bronze bookings and events, the quarantine and silver under ``base``, by ``grain`` of their time."""
     config.prepare(spark)

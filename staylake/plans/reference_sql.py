@@ -787,3 +787,27 @@ SELECT i.booking_id,
        booking_messages, event_messages
 FROM ids i LEFT JOIN silver_reconciled s ON s.booking_id = i.booking_id
 LEFT JOIN rejects r ON r.booking_id = i.booking_id LEFT JOIN gated g ON g.booking_id = i.booking_id"""
+
+ALSO_BOOKED_SQL = f"""WITH {_SILVER},
+stays AS (SELECT DISTINCT user_id, hotel_id FROM silver_reconciled WHERE user_id NOT IN ('usr-guest', 'nan')),
+sizes AS (SELECT hotel_id, count(*) AS customers FROM stays GROUP BY 1),
+common AS (
+    SELECT a.hotel_id, b.hotel_id AS other_hotel_id, count(*) AS common_customers
+    FROM stays a JOIN stays b ON a.user_id = b.user_id AND a.hotel_id <> b.hotel_id GROUP BY 1, 2),
+alike AS (
+    SELECT c.*, common_customers / (s.customers + o.customers - common_customers) AS similarity
+    FROM common c JOIN sizes s ON s.hotel_id = c.hotel_id JOIN sizes o ON o.hotel_id = c.other_hotel_id)
+SELECT *, row_number() OVER (PARTITION BY hotel_id ORDER BY similarity DESC, common_customers DESC, other_hotel_id) AS rank
+FROM alike QUALIFY rank <= 10"""
+
+UNCONFIRMED_ALERTS_SQL = f"""WITH {_BRONZE},
+first AS (
+    SELECT booking_id, hotel_id, kafka_timestamp AS first_arrival, kafka_timestamp + INTERVAL 24 HOUR AS deadline
+    FROM bronze_bookings
+    QUALIFY row_number() OVER (PARTITION BY booking_id ORDER BY kafka_timestamp, "partition", "offset") = 1),
+told AS (
+    SELECT booking_id, status, kafka_timestamp FROM bronze_bookings
+    UNION ALL SELECT booking_id, event_type, kafka_timestamp FROM bronze_events),
+answers AS (SELECT booking_id, min(kafka_timestamp) AS answered FROM told WHERE status IN ('confirmed', 'cancelled') GROUP BY 1)
+SELECT f.* FROM first f LEFT JOIN answers a ON a.booking_id = f.booking_id
+WHERE (answered IS NULL OR answered > deadline) AND deadline <= (SELECT max(kafka_timestamp) FROM told)"""

@@ -137,3 +137,23 @@ def test_published_booking_moves_with_its_creation_day(spark, tmp_path):
     assert (publish(0), publish(1)) == (1, 1)
     stored = tables.read(spark, f"{tmp_path}/silver").select("booking_id", F.col("created_date").cast("string")).collect()
     assert [tuple(r) for r in stored] == [("b1", "2025-01-02")]
+
+
+def test_hotels_booked_by_the_same_customers(spark, monkeypatch):
+    draw = random.Random(9)
+    stays = [(f"u{draw.randint(0, 25)}", f"h{draw.randint(0, 30)}") for _ in range(260)]
+    stays += [("usr-guest", f"h{i}") for i in range(31)] + [("u-all", f"h{i}") for i in range(31)] + [("u-one", "alone")]
+    monkeypatch.setattr(customers, "HOTELS_A_SLICE", 7)
+    found = customers.booked_together(spark.createDataFrame(stays, "user_id string, hotel_id string"))
+    got = {(r.hotel_id, r["rank"]): (r.other_hotel_id, r.common_customers, r.similarity) for r in found.collect()}
+
+    by_hotel = {}
+    for user, hotel in stays:
+        if user != "usr-guest":
+            by_hotel.setdefault(hotel, set()).add(user)
+    want = {}
+    for hotel, own in by_hotel.items():
+        others = [(-len(own & more) / len(own | more), -len(own & more), other) for other, more in by_hotel.items()
+                  if other != hotel and own & more]
+        want |= {(hotel, n): (other, -both, -alike) for n, (alike, both, other) in enumerate(sorted(others)[:10], 1)}
+    assert got == want

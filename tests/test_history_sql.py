@@ -3,6 +3,7 @@
 import pytest
 
 from staylake.plans import customers, history, reference_sql as ref
+from staylake.streaming import alerts
 from tests.compare import assert_same, duck
 
 CASES = [
@@ -15,6 +16,8 @@ CASES = [
     (history.booking_fate, ref.BOOKING_FATE_SQL),
     (customers.customer_cohorts, ref.CUSTOMER_COHORTS_SQL),
     (customers.erase_customers, ref.ERASE_CUSTOMERS_SQL),
+    (customers.also_booked, ref.ALSO_BOOKED_SQL),
+    (alerts.unconfirmed_alerts, ref.UNCONFIRMED_ALERTS_SQL),
 ]
 
 
