@@ -15,15 +15,14 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from staylake.llm import arrow_text
 from staylake.llm.components import components
 
 HASHES, ROWS, BATCH = 128, 5, 32
 BANDS = HASHES // ROWS
-# Members of a bucket that one task compares with one another.
-CELL = 1000
+# Most members of a bucket, and bytes of their texts, that one task compares with as many others.
+CELL, CELL_BYTES = 1000, 8 << 20
 # Each mask orders keys anew, so its least key is another member of a bucket.
 ORDERS = (0, -1, 0x2AAAAAAAAAAAAAAA, 0x3333333333333333)
 
@@ -148,20 +147,23 @@ def _links_apart(shared: DataFrame, signed: DataFrame, docs: DataFrame, grouped:
                  least: list[int], size: int, percent: int) -> DataFrame:
     """Links within buckets whose members still lie in different groups.
 
-    A bucket is compared in cells of about ``CELL`` members against ``CELL``, so a large
-    one spreads over tasks. A cell compares each member with those of other groups, the
-    most similar first, and joins groups as it finds links; only these leave the cell.
+    Of two members in different groups, at least one lies outside the bucket's largest
+    group. So only these outsiders ask, and all members answer. Both are cut into parts of
+    at most about ``CELL`` members and ``CELL_BYTES`` of text, and each cell of an asking
+    and an answering part is a task of its own. A cell compares the most similar pairs
+    first and joins groups as it finds links; only these leave the cell.
     """
     def compare(group: pa.Table) -> pa.Table:
-        node, part = (group[c].to_numpy() for c in ("node", "part"))
-        joined, seen = group["component"].to_numpy().copy(), group["leads"].to_numpy(zero_copy_only=False)
+        node, joined = group["node"].to_numpy(), group["component"].to_numpy().copy()
+        asks, answers, outside, leads = (group[c].to_numpy() for c in ("asks", "answers", "outside", "leads"))
         signed, band = _matrix(group["signature"].combine_chunks()), int(group["band"][0].as_py())
-        row, key = shingles(group["text"].combine_chunks(), size)
-        sets = np.split(key, np.searchsorted(row, np.arange(1, len(node))))
-        low, across = part.min(), part.min() != part.max()
+        sets = []
+        for _, texts in arrow_text.slices(group["text"].combine_chunks()):
+            row, key = shingles(texts, size)
+            sets += np.split(key, np.searchsorted(row, np.arange(1, len(texts))))
         found = []
-        for i in np.flatnonzero(~seen & (part == low)):
-            at = np.flatnonzero(~seen & (joined != joined[i]) & ((part != low) if across else (node > node[i])))
+        for i in np.flatnonzero(asks & ~leads):
+            at = np.flatnonzero(answers & ~leads & (joined != joined[i]) & (~outside | (node > node[i])))
             left, matches = in_question(np.broadcast_to(signed[i], (len(at), HASHES)), signed[at], least)
             at = at[left[np.argsort(-matches, kind="stable")]]
             # A pair that shares several bands is compared in the first of them.
@@ -175,19 +177,31 @@ def _links_apart(shared: DataFrame, signed: DataFrame, docs: DataFrame, grouped:
                         joined[joined == joined[k]] = joined[i]
         return pa.table({c: pa.array([f[n] for f in found], pa.int64()) for n, c in enumerate("ab")})
 
-    inside = Window.partitionBy("bucket")
     joined = shared.join(grouped, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    apart = joined.withColumn("low", F.min("component").over(inside)) \
-        .withColumn("high", F.max("component").over(inside)).where("low <> high")
-    parts = F.ceil(F.col("members") / CELL).cast("int")
-    cells = apart.withColumn("part", F.pmod(F.xxhash64("node"), parts).cast("int")) \
-        .withColumn("other", F.explode(F.sequence(F.lit(0), parts - 1))) \
-        .withColumn("cell", F.struct(F.least("part", "other"), F.greatest("part", "other")).cast("string"))
-    leads = F.array_contains("leaders", F.col("node"))
+    largest = joined.groupBy("bucket", "component").agg(F.count(F.lit(1)).alias("n")) \
+        .groupBy("bucket").agg(F.count(F.lit(1)).alias("groups"), F.max(F.struct("n", "component"))["component"].alias("largest")) \
+        .where("groups > 1").select("bucket", "largest")
+    apart = joined.join(largest, "bucket").join(signed.select("node", "n_bytes"), "node") \
+        .select("node", "bucket", "band", "component", F.array_contains("leaders", F.col("node")).alias("leads"),
+                (F.col("component") != F.col("largest")).alias("outside"), "n_bytes").checkpoint()
+
+    def parts(chosen: Column) -> Column:
+        most = F.greatest(F.count_if(chosen) / CELL, F.sum(F.when(chosen, F.col("n_bytes"))) / CELL_BYTES)
+        return F.ceil(most).cast("int")
+
+    sizes = apart.groupBy("bucket").agg(parts(F.col("outside")).alias("rows"), parts(F.lit(True)).alias("columns"))
+    place = lambda count: F.pmod(F.xxhash64("node"), count).cast("int")
+    cell = lambda x, y: F.struct(x.alias("x"), y.alias("y"))
+    answering = F.transform(F.sequence(F.lit(0), F.col("rows") - 1), lambda x: cell(x, place("columns")))
+    asking = F.transform(F.sequence(F.lit(0), F.col("columns") - 1), lambda y: cell(place("rows"), y))
+    cells = apart.join(sizes, "bucket") \
+        .withColumn("cell", F.explode(F.when(F.col("outside"), F.array_union(answering, asking)).otherwise(answering))) \
+        .withColumn("asks", F.col("outside") & (F.col("cell.x") == place("rows"))) \
+        .withColumn("answers", F.col("cell.y") == place("columns"))
     texts = docs.select(F.col("id").alias("node"), "text").dropDuplicates(["node"])
-    return cells.join(signed.join(texts, "node"), "node") \
-        .select("bucket", "cell", "band", "node", "part", "component", leads.alias("leads"), "signature", "text") \
-        .groupBy("bucket", "cell").applyInArrow(compare, "a long, b long")
+    return cells.join(signed.select("node", "signature").join(texts, "node"), "node") \
+        .select("bucket", "cell.x", "cell.y", "band", "node", "component", "asks", "answers", "outside", "leads", "signature", "text") \
+        .groupBy("bucket", "x", "y").applyInArrow(compare, "a long, b long")
 
 
 def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", size: int = 5,
@@ -205,20 +219,22 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", si
     without a key stand alone and are kept.
     """
     own = docs.select(F.col(key).cast("long").alias("id"), F.coalesce(F.col(text), F.lit("")).alias("text"))
-    sketched = own.withColumn("sketch", _sketch(F.col("text"), size)).select("id", "sketch.*").checkpoint()
+    sketched = own.withColumn("sketch", _sketch(F.col("text"), size)) \
+        .select("id", F.octet_length("text").alias("n_bytes"), "sketch.*").checkpoint()
     full = sketched.where("n_shingles > 0 and id is not null")
     least_keys = full.groupBy("content").agg(F.min("id").alias("node"))
     signed = full.join(least_keys.select(F.col("node").alias("id"), "content"), ["id", "content"], "left_semi") \
-        .select(F.col("id").alias("node"), "signature").dropDuplicates(["node"]).checkpoint()
+        .select(F.col("id").alias("node"), "signature", "n_bytes").dropDuplicates(["node"]).checkpoint()
 
     width = 2 * ROWS
     bands = F.array(*[F.substring("signature", b * width + 1, width) for b in range(BANDS)])
-    inside = Window.partitionBy("bucket")
-    leaders = [F.min(F.col("node").bitwiseXOR(F.lit(o))).over(inside).bitwiseXOR(F.lit(o)) for o in ORDERS]
-    shared = signed.select("node", F.posexplode(bands).alias("band", "part")) \
-        .select("node", "band", F.xxhash64("band", "part").alias("bucket")) \
-        .withColumn("members", F.count(F.lit(1)).over(inside)).withColumn("leaders", F.array(*leaders)) \
-        .where("members > 1").checkpoint()
+    banded = signed.select("node", F.posexplode(bands).alias("band", "part")) \
+        .select("node", "band", F.xxhash64("band", "part").alias("bucket"))
+    # Grouped and joined back, so a bucket with a large share of all rows needs no task for itself.
+    leader = lambda order: F.min(F.col("node").bitwiseXOR(F.lit(order))).bitwiseXOR(F.lit(order))
+    buckets = banded.groupBy("bucket").agg(F.count(F.lit(1)).alias("members"), F.array(*map(leader, ORDERS)).alias("leaders")) \
+        .where("members > 1").drop("members")
+    shared = banded.join(buckets, "bucket").checkpoint()
 
     least = least_matches(percent, miss)
 

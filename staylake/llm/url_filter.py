@@ -105,13 +105,18 @@ def url_path(url: Column) -> Column:
     return F.coalesce(F.regexp_extract(url, r"(?s)^.*?://[^/?#]*([^?#]*)", 1), F.lit(""))
 
 
-def url_keys(host: Column, path: Column) -> Column:
-    """All keys that a rule for the url can have: the host and its parent domains, each with every leading folder."""
-    labels, folders = F.split(host, r"\."), F.split(path, "/")
-    domains = F.transform(F.sequence(F.lit(1), F.size(labels)), lambda i: F.array_join(F.slice(labels, i, F.size(labels)), "."))
-    starts = F.transform(F.sequence(F.lit(1), F.size(folders) - 1), lambda i: F.concat(F.array_join(F.slice(folders, 1, i), "/"), F.lit("/")))
+def url_keys(host: Column, path: Column, labels: int, folders: int) -> Column:
+    """All keys that a rule for the url can have: the host and its parent domains, each with every leading folder.
+
+    Keys stop at the most ``labels`` and ``folders`` (the host's own ``/`` counts) that a rule
+    has, so a very long url has no more of them than a short one.
+    """
+    names, steps = F.split(host, r"\."), F.split(path, "/", folders + 1)
+    last = F.least(F.size(names), F.lit(labels))
+    domains = F.transform(F.sequence(F.lit(1), last), lambda i: F.array_join(F.slice(names, -i, i), "."))
+    starts = F.transform(F.sequence(F.lit(1), F.size(steps) - 1), lambda i: F.concat(F.array_join(F.slice(steps, 1, i), "/"), F.lit("/")))
     keys = F.flatten(F.transform(domains, lambda d: F.transform(starts, lambda s: F.concat(d, s))))
-    return F.when((F.size(folders) > 1) & (host != ""), F.array_distinct(keys)).otherwise(F.array().cast("array<string>"))
+    return F.when((F.size(steps) > 1) & (host != ""), F.array_distinct(keys)).otherwise(F.array().cast("array<string>"))
 
 
 def judged(pages: DataFrame, rules: dict[str, str], bad_names: tuple[str, ...], url: str = "url") -> DataFrame:
@@ -128,7 +133,9 @@ def judged(pages: DataFrame, rules: dict[str, str], bad_names: tuple[str, ...],
         raise ValueError(f"rules must end in '/': {bad}")
     split = pages.withColumn("host", url_host(F.col(url))).withColumn("path", url_path(F.col(url)))
     hosts = F.concat(F.lit("host:"), "host")
-    keyed = split.withColumn("_keys", F.concat(url_keys(F.col("host"), F.col("path")), F.array(hosts)))
+    labels = max((r.split("/")[0].count(".") + 1 for r in rules), default=1)
+    keys = url_keys(F.col("host"), F.col("path"), labels, max((r.count("/") for r in rules), default=1))
+    keyed = split.withColumn("_keys", F.concat(keys, F.array(hosts)))
     words = F.split(F.substr("name", F.lit(len("host:") + 1)), "[.:@-]")
     named = F.col("name").startswith("host:") & F.arrays_overlap(words, F.array(*map(F.lit, bad_names)).cast("array<string>"))
     universe = keyed.select("host", "path", "_keys").select(F.explode("_keys").alias("name")).distinct() \

@@ -2,6 +2,8 @@
 
 import random
 
+import pytest
+
 from staylake.llm import near_dups
 from staylake.llm.components import components
 
@@ -57,8 +59,9 @@ def test_groups_equal_brute_force(spark):
     assert got == brute_force(rows, 4, 80)
 
 
-def test_members_left_apart_are_compared_in_cells(spark, monkeypatch):
-    monkeypatch.setattr(near_dups, "CELL", 3)
+@pytest.mark.parametrize("name,most", [("CELL", 3), ("CELL_BYTES", 900)])
+def test_members_left_apart_are_compared_in_cells(spark, monkeypatch, name, most):
+    monkeypatch.setattr(near_dups, name, most)
     monkeypatch.setattr(near_dups, "ORDERS", (0,))
     rows = made_up_rows()
     found = near_dups.near_duplicates(spark.createDataFrame(rows, ROWS), size=4)
