@@ -14,7 +14,9 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import SparkSession
 
+BATCH_BYTES = 8 << 20
 SLICE_BYTES = 2 << 20
 ENCODE_BYTES = 1 << 20
 # What a remembered piece takes in memory besides its characters and ids.
@@ -34,10 +36,16 @@ class Parts(NamedTuple):
     vocab: pa.Array
 
 
+def bound_batches(spark: SparkSession) -> None:
+    """Let Spark send texts to Python in batches of about ``BATCH_BYTES``, not only of so many rows."""
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
+
+
 def slices(texts: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[tuple[int, pa.Array]]:
     """Cut a column into runs of rows of about ``max_bytes``; a longer text is its own run.
 
-    Yields the run's first row and its texts; nulls become empty texts.
+    Yields the run's first row and its texts; nulls become empty texts. What a run
+    needed besides is given back to the system before the next one.
     """
     texts = pc.fill_null(texts, "")
     ends = np.cumsum(pc.binary_length(texts).to_numpy(zero_copy_only=False).astype(np.int64))
@@ -46,6 +54,7 @@ def slices(texts: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[tuple[int,
         before = ends[start - 1] if start else 0
         stop = max(start + 1, int(np.searchsorted(ends, before + max_bytes, side="right")))
         yield start, texts.slice(start, stop - start)
+        pa.default_memory_pool().release_unused()
         start = stop
 
 

@@ -218,6 +218,7 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", si
     numbers; rows with one key count as one document. Texts without words and rows
     without a key stand alone and are kept.
     """
+    arrow_text.bound_batches(docs.sparkSession)
     own = docs.select(F.col(key).cast("long").alias("id"), F.coalesce(F.col(text), F.lit("")).alias("text"))
     sketched = own.withColumn("sketch", _sketch(F.col("text"), size)) \
         .select("id", F.octet_length("text").alias("n_bytes"), "sketch.*").checkpoint()

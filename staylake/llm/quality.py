@@ -182,6 +182,7 @@ def judged(docs: DataFrame, text: str = "text", lang: str = "lang", min_words: i
     The references of the ``languages`` largest languages travel with the tasks; those
     of all others are joined to their documents.
     """
+    arrow_text.bound_batches(docs.sparkSession)
     counts = language_counts(docs, text, lang).checkpoint()
     largest = counts.orderBy(F.desc("size"), "lang").limit(languages).collect()
     references = {r["lang"]: reference(r) for r in largest}
