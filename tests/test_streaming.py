@@ -85,6 +85,25 @@ def test_ingest_restart_resumes_without_loss_or_duplicates(spark, split_root, da
     assert bag(got, ["processing_ts"]) == bag(want, ["processing_ts"])
 
 
+def test_replay_dedup_keeps_first_arrivals_across_restarts(spark, tmp_path, capsys):
+    # Made-up (booking, hour of update, offset); each batch is run by a restarted stream.
+    batches = [[("b1", 10, 5), ("b1", 10, 1), ("b2", None, 2), ("b2", None, 2), ("b3", 9, 3)],
+               [("b1", 10, 6), ("b2", None, 2), ("b2", None, 7), ("b1", 11, 8), ("b4", 10, 9), ("b4", 15, 10)],
+               [("b4", 15, 11), ("b1", 10, 12), ("b1", 11, 13), ("b5", 16, 14), ("b2", None, 7)]]
+    for n, batch in enumerate(batches):
+        found = [{"booking_id": b, "updated_at": hour and rows.at(hour), "offset": o,
+                  "kafka_timestamp": rows.at(12) + dt.timedelta(seconds=o)} for b, hour, o in batch]
+        sent = feeds.encode(rows.bookings(spark, found), "booking_id", feeds.BOOKING_MESSAGE,
+                            ["topic", "partition", "offset", F.col("kafka_timestamp").alias("timestamp")])
+        envelope = sent.select(*[F.col(f.name).cast(f.dataType) for f in feeds.schemas.ENVELOPE.fields])
+        envelope.coalesce(1).write.parquet(str(tmp_path / f"booking_messages-{n}.parquet"))
+        got = ingest.run_dedup(spark, str(tmp_path), str(tmp_path / "run"))
+    assert sorted(r.offset for r in got.collect()) == [1, 2, 3, 7, 8, 9, 10, 14]
+    stream = feeds.read_messages_stream(spark, str(tmp_path), feeds.BOOKINGS)
+    ingest.dedup_replays(feeds.gate(feeds.decode(stream, feeds.BOOKINGS), feeds.BOOKINGS)).explain()
+    assert "Pandas" not in capsys.readouterr().out  # no Python call per version
+
+
 def test_medallion_second_run_adds_nothing(spark, data_dir, tmp_path):
     from staylake.plans import medallion
 
