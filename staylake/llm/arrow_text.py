@@ -22,6 +22,9 @@ ENCODE_BYTES = 1 << 20
 # What a remembered piece takes in memory besides its characters and ids.
 PIECE_BYTES = 230
 
+# Marks that often end a word; many tokenizers never join them to a letter.
+END_MARKS = ".,;:!?\""
+
 # White space as byte-level tokenizers see it (Unicode White_Space), for RE2.
 SPACE = r"\t-\r \x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}"
 # A noncharacter that marks cuts; texts that hold it themselves stay whole.
@@ -58,6 +61,11 @@ def slices(texts: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[tuple[int,
         start = stop
 
 
+def strings(texts: pa.Array) -> list[str]:
+    """The texts as Python strings, several times faster than ``to_pylist``."""
+    return texts.to_numpy(zero_copy_only=False).tolist()
+
+
 def _parts(lists: pa.Array) -> Parts:
     row = np.repeat(np.arange(len(lists)), pc.list_value_length(lists).to_numpy(zero_copy_only=False))
     coded = lists.flatten().dictionary_encode()
@@ -103,6 +111,7 @@ def row_sums(row: np.ndarray, values: np.ndarray, rows: int) -> np.ndarray:
 class PieceEncoder:
     """Encodes pieces of text, each distinct one once while those known take up to ``remember`` bytes.
 
+    When the new pieces fill half of that, those not met since the last time are forgotten.
     With ``keep_ids`` a piece's value is its ids (little-endian unsigned 32-bit),
     else their number.
     """
@@ -112,12 +121,29 @@ class PieceEncoder:
 
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
         self.keep_ids, self.remember, self.known, self.size = keep_ids, remember, {}, 0
+        self.earlier = {}
         self.drops_space = not self.tokenizer.encode(" \t\n ", add_special_tokens=False).ids
+        self.parts_marks = self._parts_marks()
 
     def parts(self, texts: pa.Array) -> Parts:
         """Texts cut where no token spans: plain words if white space gives no tokens, else pieces."""
         return words(texts) if self.drops_space else pieces(texts)
 
+    def _parts_marks(self) -> bool:
+        """Whether each run of ``END_MARKS`` after a letter is tokenized apart from what stands before it."""
+        tokenizer, added = self.tokenizer, self.tokenizer.get_added_tokens_decoder().values()
+        if tokenizer.pre_tokenizer is None or any(set(END_MARKS) & set(t.content) for t in added):
+            return False
+        ids = lambda *words: tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False).ids
+        return all(len(tokenizer.pre_tokenizer.pre_tokenize_str(f"{letter}{mark}")) == 2
+                   and ids(letter + mark) == ids(letter, mark) for letter in "aé" for mark in END_MARKS)
+
+    def _stems(self, texts: list[str]) -> dict[str, str]:
+        """Texts that end in marks after a Latin letter, each with what stands before the marks."""
+        marks = tuple(END_MARKS) if self.parts_marks else ()
+        cut = {t: t.rstrip(END_MARKS) for t in texts if t.endswith(marks)}
+        return {t: stem for t, stem in cut.items() if stem and stem[-1] < "\u0250" and stem[-1].isalpha()}
+
     def _encode(self, batch: list[str]) -> None:
         # Given as separate words, pieces share one call and are still encoded apart.
         encoding = self.tokenizer.encode(batch, is_pretokenized=True, add_special_tokens=False)
@@ -131,10 +157,19 @@ class PieceEncoder:
 
     def values(self, texts: list[str]) -> list:
         """Value of each of the distinct ``texts``; new ones are encoded in batches of about ``ENCODE_BYTES``."""
-        if self.size > self.remember:
+        if 2 * self.size > self.remember:
+            self.earlier = self.known if self.remember else {}
             self.known, self.size = {}, 0
+        new = [t for t in texts if t not in self.known]
+        # "word," is the tokens of "word" and then those of ",".
+        stems = self._stems(new)
+        whole = dict.fromkeys(t for t in new if t not in stems)
+        whole |= dict.fromkeys(p for t, stem in stems.items() for p in (stem, t[len(stem):]) if p not in self.known)
+        again = {t: self.earlier[t] for t in whole if t in self.earlier}
+        self.known.update(again)
+        self.size += PIECE_BYTES * len(again) + sum(map(len, again))
         batch, size = [], 0
-        for text in [t for t in texts if t not in self.known]:
+        for text in [t for t in whole if t not in again]:
             batch.append(text)
             size += len(text)
             if size >= ENCODE_BYTES:
@@ -142,6 +177,8 @@ class PieceEncoder:
                 batch, size = [], 0
         if batch:
             self._encode(batch)
+        self.known.update((t, self.known[stem] + self.known[t[len(stem):]]) for t, stem in stems.items())
+        self.size += PIECE_BYTES * len(stems) + sum(map(len, stems))
         return list(map(self.known.__getitem__, texts))
 
 

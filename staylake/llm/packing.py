@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from collections import deque
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql.types import BinaryType, LongType, StructField, StructType
@@ -19,28 +19,30 @@ PACKED_BYTES = 8 << 20
 SENTENCE_END = (".", "!", "?", "。", "…", '."', '!"', '?"')
 
 
-def best_cuts(at: list[int], penalty: list[float], width: int) -> list[int]:
+def best_cuts(at: np.ndarray, penalty: np.ndarray, width: int) -> list[int]:
     """Positions that cut [at[0], at[-1]] into windows of at most ``width`` at least cost.
 
     A window costs its padding (``width`` less its length) plus the penalty of the
-    place where it ends. ``at`` rises in steps of at most ``width``. The queue holds
-    the starts still in reach, cheapest first, so each place is looked at twice.
+    place where it ends. ``at`` rises in steps of at most ``width``. The cheapest start
+    serves every end in its reach, since later starts cost more; then the cheapest
+    one still in reach follows it, the last of equals.
     """
-    key, back, reach = [float(at[0])], [0], deque([0])
-    for j in range(1, len(at)):
-        pos = at[j]
-        while at[reach[0]] < pos - width:
-            reach.popleft()
-        best = reach[0]
-        back.append(best)
-        key.append(key[best] + width + penalty[j])
-        while reach and key[reach[-1]] >= key[j]:
-            reach.pop()
-        reach.append(j)
-    cuts, j = [at[-1]], len(at) - 1
+    at, penalty = np.asarray(at), np.asarray(penalty)
+    nearest = np.searchsorted(at, at - width)  # first start in reach of each end
+    beyond = np.searchsorted(at, at + width, side="right")
+    key, back = np.full(len(at), float(at[0])), np.zeros(len(at), np.int64)
+    best, j = 0, 1
+    while j < len(at):
+        stop = int(beyond[best])
+        key[j:stop] = key[best] + width + penalty[j:stop]
+        back[j:stop] = best
+        if stop < len(at):
+            best = stop - 1 - int(np.argmin(key[nearest[stop]:stop][::-1]))
+        j = stop
+    cuts, j = [int(at[-1])], len(at) - 1
     while j:
-        j = back[j]
-        cuts.append(at[j])
+        j = int(back[j])
+        cuts.append(int(at[j]))
     return cuts[::-1]
 
 
@@ -66,9 +68,10 @@ class Packer:
     def add(self, keys: pa.Array, texts: pa.Array, tokenizer_file: str) -> None:
         encoder = arrow_text.encoder(tokenizer_file, True)
         parts = encoder.parts(texts)
-        vocab = parts.vocab.to_pylist()
-        coded = encoder.values(vocab)
-        ends = np.fromiter((t.endswith(SENTENCE_END) for t in vocab), bool, len(vocab))
+        coded = encoder.values(arrow_text.strings(parts.vocab))
+        ends = np.zeros(len(parts.vocab), bool)
+        for mark in SENTENCE_END:
+            ends |= pc.ends_with(parts.vocab, mark).to_numpy(zero_copy_only=False)
         # One more entry of the vocabulary ends each document.
         coded.append(np.uint32(self.end_id).tobytes())
         sizes = np.fromiter(map(len, coded), np.int64, len(coded)) // 4
@@ -87,17 +90,16 @@ class Packer:
         self.keys = keys if self.keys is None else pa.concat_arrays([self.keys, keys])
         self.stops = np.concatenate([self.stops, stop[np.append(ends, False)[index]] + shift])
 
-    def _places(self) -> tuple[list[int], list[float]]:
+    def _places(self) -> tuple[np.ndarray, np.ndarray]:
         """Places where a window may end, and what a cut there costs."""
-        cost = {0: 0.0}
-        at = np.union1d(np.union1d([0], self.stops), self.end)
-        gaps = np.diff(at)
-        for k in np.flatnonzero(gaps > self.stride):
-            cost.update(dict.fromkeys(range(int(at[k]) + self.stride, int(at[k + 1]), self.stride), self.anywhere))
-        cost.update(dict.fromkeys(self.stops.tolist(), self.sentence))
-        cost.update(dict.fromkeys(self.end.tolist(), 0.0))
-        places = sorted(cost)
-        return places, [cost[p] for p in places]
+        kind = np.zeros(len(self.ids) + 1, np.uint8)  # by place: none, anywhere, sentence or document end
+        kind[self.stops], kind[self.end], kind[0] = 2, 3, 3
+        at = np.flatnonzero(kind)
+        extra = (np.diff(at) - 1) // self.stride
+        step = np.arange(extra.sum()) - np.repeat(np.cumsum(extra) - extra, extra) + 1
+        kind[np.repeat(at[:-1], extra) + step * self.stride] = 1
+        at = np.flatnonzero(kind)
+        return at, np.array([0.0, self.anywhere, self.sentence, 0.0])[kind[at]]
 
     def take(self, final: bool) -> dict | None:
         """Pieces of the windows that later documents cannot change; of all windows if ``final``."""

@@ -7,7 +7,7 @@ import zlib
 import numpy as np
 import pytest
 
-from staylake.llm import packing
+from staylake.llm import arrow_text, packing
 from staylake.llm.token_counts import with_token_counts
 
 BYTE_BPE = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
@@ -83,6 +83,20 @@ def test_packing_keeps_every_token_once(frame, width):
         assert ends[-1] <= width
 
 
+@pytest.mark.parametrize("file", [BYTE_BPE, WORD_BPE])
+def test_words_with_end_marks_are_encoded_once(file, monkeypatch):
+    stems = ["word", "Wörd", "don't", "3", "a)", "e\u0301", "語", " next", "<|endoftext|>", ""]
+    words = [w + m for w in stems for m in ("", ".", ",", "...", '."', "?!", ".)", ";:", "'s.")]
+    encoder, encoded = arrow_text.PieceEncoder(file, True, remember=20_000), []
+    encode, tokenizer = encoder._encode, library(file)
+    monkeypatch.setattr(encoder, "_encode", lambda batch: (encoded.extend(batch), encode(batch)))
+    for some in (words[:40], words, words[:50], words):
+        for word, ids in zip(some, encoder.values(some)):
+            want = tokenizer.encode([word], is_pretokenized=True, add_special_tokens=False).ids
+            assert np.frombuffer(ids, "<u4").tolist() == want, word
+    assert encoded.count("word") == 1 and "word," not in encoded
+
+
 def test_best_cuts_equal_brute_force():
     rng = random.Random(3)
 
