@@ -81,7 +81,10 @@ class Packer:
         size = sizes[index]
         stop = np.cumsum(size)
         total = int(stop[-1]) if len(stop) else 0
-        ids = flat[np.repeat(first[index] - (stop - size), size) + np.arange(total)]
+        place = np.repeat(first[index] - (stop - size), size)
+        place += np.arange(total)
+        ids = flat[place]
+        del place
         last = stop[after + np.arange(len(texts))]
         shift = len(self.ids)
         self.ids = np.concatenate([self.ids, ids])

@@ -271,19 +271,22 @@ def with_secrets(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Da
 
 
 def masked(text: Column, spans: Column, mask: str = "[secret]") -> Column:
-    """The text with every span replaced by ``mask``; overlapping spans are replaced as one."""
-    @F.arrow_udf("string")
-    def replace(texts: pa.Array, found: pa.Array) -> pa.Array:
-        out = []
-        for t, own in zip(texts.to_pylist(), found.to_pylist()):
-            if own:
-                kept, at = [], 0
-                for s in own:
-                    if s["start"] >= at:
-                        kept += [t[at:s["start"]], mask]
-                    at = max(at, s["end"])
-                t = "".join([*kept, t[at:]])
-            out.append(t)
-        return pa.array(out, pa.string())
-
-    return F.when(F.size(spans) > 0, replace(text, spans)).otherwise(text)
+    """The text with every span replaced by ``mask``; overlapping spans are replaced as one.
+
+    ``spans`` lie in the text, are not empty and are sorted by start. Spark's own
+    expressions replace them, so a task that also finds them needs one Python worker, not two.
+    """
+    # Between spans, text is kept from the i-th least end to the start of span i + 1, if that comes later.
+    starts = F.concat(F.array(F.lit(0).cast("long")), F.sort_array(spans["end"]))
+    ends = F.concat(spans["start"], F.array(F.length(text).cast("long")))
+
+    def kept(wide: Column, start: Column, end: Column) -> Column:
+        part = F.substring(wide, (4 * start + 1).cast("int"), (4 * (end - start)).cast("int"))
+        # Decoding takes off a byte order mark; with this one, a mark of the text's own stays.
+        return F.when(start <= end, F.decode(F.concat(F.lit(b"\x00\x00\xfe\xff"), part), "UTF-32"))
+
+    # UTF-32 has four bytes a character, so a place is found without reading what precedes it.
+    # As an element of an array, the encoded text is made once, not for each part.
+    joined = F.transform(F.array(F.encode(text, "UTF-32")), lambda wide: F.array_join(
+        F.zip_with(starts, ends, lambda start, end: kept(wide, start, end)), mask))
+    return F.when(F.size(spans) > 0, joined[0]).otherwise(text)
